@@ -1,0 +1,46 @@
+"""Small reference lists turned into literal lookup expressions.
+
+The lexicon, the gazetteer, the topic dictionary and the relevance
+vocabularies are fixed-size reference lists, not data that grows with
+the article table. They are read with a hard size bound and compiled
+into literal maps, arrays or regular expressions, so every article row is
+scored by a narrow projection with no join and no shuffle. A list beyond
+the bound raises :class:`ReferenceTooLarge`; callers then take their
+join-based path instead.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+MAX_REFERENCE_ROWS = 20_000
+
+
+class ReferenceTooLarge(ValueError):
+    """A reference list is too large to inline into the query plan."""
+
+
+def bounded_rows(df: DataFrame, limit: int = MAX_REFERENCE_ROWS) -> list[Row]:
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ReferenceTooLarge(f"reference list has more than {limit} rows")
+    return rows
+
+
+def literal_map(pairs: dict, value_type: str | None = None) -> Column:
+    """A literal map column from a Python dict (empty dict gives an empty map)."""
+    if not pairs:
+        return F.create_map().cast(f"map<string,{value_type or 'string'}>")
+    items = []
+    for k, v in pairs.items():
+        items.append(F.lit(k))
+        items.append(F.lit(v) if not isinstance(v, (list, tuple)) else F.array(*[F.lit(x) for x in v]))
+    m = F.create_map(*items)
+    return m.cast(f"map<string,{value_type}>") if value_type else m
+
+
+def literal_array(values: list, element_type: str = "string") -> Column:
+    if not values:
+        return F.array().cast(f"array<{element_type}>")
+    return F.array(*[F.lit(v) for v in values])
