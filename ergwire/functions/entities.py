@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ergwire.functions.text import strip_ws
+from ergwire.functions.text import bind, strip_ws
 
 WANTED_LABELS = ("ORG", "GPE")
 ENTITY_JSON_SCHEMA = "struct<org:array<string>,gpe:array<string>>"
@@ -27,7 +27,10 @@ def _keep_text(arr: Column) -> Column:
 
 
 def _from_json(entities: Column) -> Column:
-    parsed = F.from_json(entities, ENTITY_JSON_SCHEMA)
+    return bind(F.from_json(entities, ENTITY_JSON_SCHEMA), _json_mentions)
+
+
+def _json_mentions(parsed: Column) -> Column:
     org = F.transform(F.coalesce(parsed["org"], F.array()), lambda t: _mention(F.lit("ORG"), t))
     gpe = F.transform(F.coalesce(parsed["gpe"], F.array()), lambda t: _mention(F.lit("GPE"), t))
     return F.when(parsed.isNull(), F.array().cast(MENTION_TYPE)).otherwise(F.concat(org, gpe))

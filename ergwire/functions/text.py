@@ -23,6 +23,16 @@ TOKEN = f"[{TOKEN_CHARS}]+"
 TOKEN_OR_GAP = f"[{TOKEN_CHARS}]+|[^{TOKEN_CHARS}]+"
 
 
+def bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body``.
+
+    Column expressions are trees: a value used several times, especially
+    inside a lambda, is recomputed at every use. Wrapping it in a
+    one-element array and transforming that array evaluates it once.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing Unicode white space."""
     return F.regexp_replace(c, f"^{WHITE_SPACE_RUN}|{WHITE_SPACE_RUN}$", "")
@@ -67,7 +77,8 @@ def title_case(c: Column) -> Column:
 
 def distinct_ignore_case(arr: Column) -> Column:
     """Drop items whose lower case equals an earlier item's; keeps first spelling and order."""
-    return F.filter(
-        arr,
-        lambda x, i: F.array_position(F.transform(arr, F.lower), F.lower(x)) == i + 1,
-    )
+    def keep_first(a):
+        lowered = F.transform(a, F.lower)
+        return bind(lowered, lambda low: F.filter(a, lambda x, i: F.array_position(low, F.lower(x)) == i + 1))
+
+    return bind(arr, keep_first)

@@ -49,14 +49,18 @@ def hit_values(toks: Column, lex: Lexicon) -> Column:
     """Value of every lexicon hit in a token array, modified by the token before it."""
     words = lookup.literal_map(lex.words, "double")
     mods = lookup.literal_map(lex.modifiers, "double")
-    prev = F.concat(F.array(F.lit(None).cast("string")), toks)
-    values = F.zip_with(
-        toks,
-        prev,
-        lambda t, p: F.try_element_at(words, t)
-        * F.coalesce(F.when(p.isNotNull(), F.try_element_at(mods, p)), F.lit(1.0)),
-    )
-    return F.filter(values, lambda v: v.isNotNull())
+
+    def values(tk):
+        prev = F.concat(F.array(F.lit(None).cast("string")), tk)
+        scored = F.zip_with(
+            tk,
+            prev,
+            lambda t, p: F.try_element_at(words, t)
+            * F.coalesce(F.when(p.isNotNull(), F.try_element_at(mods, p)), F.lit(1.0)),
+        )
+        return F.filter(scored, lambda v: v.isNotNull())
+
+    return tx.bind(toks, values)
 
 
 def _polarity_from(hits_sum: Column, hits_n: Column, body: Column) -> Column:
@@ -81,14 +85,12 @@ def _sum(arr: Column) -> Column:
 
 def polarity_expr(body: Column, lex: Lexicon) -> Column:
     """Mean hit value clamped to [-1, 1]; 0.0 without hits; NULL for a blank body."""
-    hits = hit_values(tx.tokens(body), lex)
-    return F.transform(F.array(hits), lambda h: _polarity_from(_sum(h), F.size(h), body))[0]
+    return tx.bind(body, lambda b: tx.bind(hit_values(tx.tokens(b), lex), lambda h: _polarity_from(_sum(h), F.size(h), b)))
 
 
 def compound_expr(body: Column, lex: Lexicon) -> Column:
     """s / sqrt(s*s + 15) of the hit sum s; 0.0 for no hit or a blank body."""
-    hits = hit_values(tx.tokens(body), lex)
-    return F.transform(F.array(hits), lambda h: _compound_from(_sum(h), F.size(h), body))[0]
+    return tx.bind(body, lambda b: tx.bind(hit_values(tx.tokens(b), lex), lambda h: _compound_from(_sum(h), F.size(h), b)))
 
 
 def _hit_totals_by_join(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -256,19 +258,21 @@ def _texts(mentions: Column, label: str) -> Column:
     return F.transform(F.filter(mentions, lambda m: m["label"] == label), lambda m: m["text"])
 
 
-def org_gpe_columns(title: Column, body: Column, gaz: Gazetteer) -> tuple[Column, Column]:
-    """Unique ORG and GPE names found in title + newline + body, in text order."""
+def org_gpe(title: Column, body: Column, gaz: Gazetteer) -> Column:
+    """Struct of unique ORG and GPE names (orgs, gpes) in title + newline + body, in text order."""
     text = F.concat(F.coalesce(title, F.lit("")), F.lit("\n"), F.coalesce(body, F.lit("")))
-    found = name_matches(text, gaz)
-    orgs = F.transform(F.array(found), lambda f: tx.distinct_ignore_case(_texts(f, "ORG")))[0]
-    gpes = F.transform(F.array(found), lambda f: tx.distinct_ignore_case(_texts(f, "GPE")))[0]
-    return orgs, gpes
+    return tx.bind(
+        name_matches(text, gaz),
+        lambda f: F.struct(
+            tx.distinct_ignore_case(_texts(f, "ORG")).alias("orgs"),
+            tx.distinct_ignore_case(_texts(f, "GPE")).alias("gpes"),
+        ),
+    )
 
 
 def extract_org_gpe(stored: DataFrame, gazetteer: DataFrame) -> DataFrame:
     gaz = Gazetteer.from_table(gazetteer)
-    both = org_gpe_columns(F.col("title"), tx.article_body(), gaz)
-    return stored.select("id", F.struct(both[0].alias("orgs"), both[1].alias("gpes")).alias("_og")).select(
+    return stored.select("id", org_gpe(F.col("title"), tx.article_body(), gaz).alias("_og")).select(
         "id", "_og.orgs", "_og.gpes"
     )
 

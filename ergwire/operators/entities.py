@@ -32,12 +32,14 @@ def title_case(stored: DataFrame) -> DataFrame:
 
 
 def unique_mentions(stored: DataFrame) -> DataFrame:
-    m = en.parse_mentions(F.col("entities"))
-    return stored.select(
-        "id",
-        tx.distinct_ignore_case(en.texts_with_label(m, "ORG")).alias("orgs"),
-        tx.distinct_ignore_case(en.texts_with_label(m, "GPE")).alias("gpes"),
+    both = tx.bind(
+        en.parse_mentions(F.col("entities")),
+        lambda m: F.struct(
+            tx.distinct_ignore_case(en.texts_with_label(m, "ORG")).alias("orgs"),
+            tx.distinct_ignore_case(en.texts_with_label(m, "GPE")).alias("gpes"),
+        ),
     )
+    return stored.select("id", both.alias("og")).select("id", "og.orgs", "og.gpes")
 
 
 def _named(stored: DataFrame) -> DataFrame:

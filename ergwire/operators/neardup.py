@@ -13,8 +13,8 @@
 4. Links (similarity >= threshold) are merged into connected components
    by iterated min-label propagation, checkpointing each round.
 
-With 20 bands of 5 hashes, a pair at similarity 0.8 shares some band
-with probability 1 - (1 - 0.8^5)^20 > 0.9996, and components chain
+With 20 bands of 3 hashes, a pair at similarity 0.8 shares some band
+with probability 1 - (1 - 0.8^3)^20 > 0.999999, and components chain
 through the bucket leaders; identical bodies always group.
 """
 
@@ -29,22 +29,30 @@ from ergwire.session import checkpoint_root
 SHINGLE_TOKENS = 5
 THRESHOLD = 0.8
 BANDS = 20
-ROWS_PER_BAND = 5
+ROWS_PER_BAND = 3
 SIGNATURE = BANDS * ROWS_PER_BAND
 MAX_ROUNDS = 50
 
 
 def shingle_set(toks: Column, k: int = SHINGLE_TOKENS) -> Column:
     """Sorted distinct hashes of the k-token windows of a token array."""
-    n = F.size(toks)
-    starts = F.filter(F.sequence(F.lit(1), F.greatest(n - k + 1, F.lit(1))), lambda i: i <= n - k + 1)
-    return F.array_sort(F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(toks, i, k), " ")))))
+    def windows(t):
+        n = F.size(t)
+        starts = F.filter(F.sequence(F.lit(1), F.greatest(n - k + 1, F.lit(1))), lambda i: i <= n - k + 1)
+        return F.array_sort(
+            F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.array_join(F.slice(t, i, k), " "))))
+        )
+
+    return tx.bind(toks, windows)
 
 
 def _signature(shingles: Column) -> Column:
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(SIGNATURE - 1)),
-        lambda seed: F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, seed))),
+    return tx.bind(
+        shingles,
+        lambda sh: F.transform(
+            F.sequence(F.lit(0), F.lit(SIGNATURE - 1)),
+            lambda seed: F.array_min(F.transform(sh, lambda s: F.xxhash64(s, seed))),
+        ),
     )
 
 
@@ -75,12 +83,20 @@ def _components(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def near_duplicate_stories(stored: DataFrame) -> DataFrame:
     """Rows in near-copy groups of two or more: id, group_id (smallest id), group_size."""
-    rows = stored.select("id", shingle_set(tx.tokens(tx.article_body())).alias("sh")).where(F.size("sh") > 0)
-    rows = rows.withColumn("set_key", F.xxhash64("sh"))
-    reps = rows.groupBy("set_key").agg(F.min(F.struct("id", "sh")).alias("r")).select(
-        "set_key", F.col("r.id").alias("rep"), F.col("r.sh").alias("sh")
+    checkpoint_root(stored.sparkSession)
+    # Shingle sets feed several branches below; materialize them once.
+    rows = (
+        stored.select("id", shingle_set(tx.tokens(tx.article_body())).alias("sh"))
+        .where(F.size("sh") > 0)
+        .withColumn("set_key", F.xxhash64("sh"))
+        .checkpoint(eager=True)
+    )
+    reps = rows.groupBy("set_key").agg(F.min("id").alias("rep"))
+    signed = (
+        reps.join(rows.select(F.col("id").alias("rep"), "sh"), "rep")
+        .select("rep", "sh", _signature(F.col("sh")).alias("sig"))
+        .checkpoint(eager=True)
     )
-    signed = reps.select("rep", "sh", _signature(F.col("sh")).alias("sig"))
     banded = signed.select(
         "rep",
         F.posexplode(
@@ -104,7 +120,7 @@ def near_duplicate_stories(stored: DataFrame) -> DataFrame:
         .where(_jaccard(F.col("sa"), F.col("sb")) >= F.lit(THRESHOLD))
         .select("a", "b")
     )
-    labels = _components(checked, reps.select(F.col("rep").alias("node")))
+    labels = _components(checked, signed.select(F.col("rep").alias("node")))
     members = rows.join(reps.select("set_key", "rep"), "set_key").join(
         labels.select(F.col("node").alias("rep"), "label"), "rep"
     )

@@ -138,12 +138,11 @@ def ingest_runs(
     ).select("url", "r.*")
     lex = enrich.Lexicon.from_table(refs.lexicon)
     gaz = enrich.Gazetteer.from_table(refs.gazetteer)
-    orgs, gpes = enrich.org_gpe_columns(F.col("title"), F.col("body"), gaz)
     enriched = first_run.select(
         "url", "source", "title", "published_at", "body", "run_as_of",
         enrich.polarity_expr(F.col("body"), lex).alias("sentiment"),
-        entities_json(orgs, gpes).alias("entities"),
-    )
+        enrich.org_gpe(F.col("title"), F.col("body"), gaz).alias("og"),
+    ).withColumn("entities", entities_json(F.col("og.orgs"), F.col("og.gpes"))).drop("og")
     rows = conform_articles(
         enriched, F.col("run_as_of"), store.max_id(), body_column="content" if profile == "topics" else "text"
     )

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ergwire import schemas
 from ergwire.functions import text as tx
-from ergwire.functions import times
 from ergwire.operators import articles as ao
 from ergwire.operators import enrich
 from ergwire.operators import feeds as fo
@@ -118,65 +117,3 @@ def export_articles_csv(spark, base_dir):
     folder = sinks.write_csv(stored.select(*schemas.ARTICLE_COLUMNS), new_work_dir(spark, "articles-csv"))
     back = sinks.read_csv(spark, folder, CSV_READ_SCHEMA)
     return back.select("id", "title", "url", "text", "content")
-
-
-# ---------------------------------------------------------------- daily sentiment table
-
-
-def _batch_contribution(batch: DataFrame) -> DataFrame:
-    ts = times.stored_time_to_utc(F.col("published_at"))
-    s = ao.clean_score(F.col("sentiment"))
-    scored = batch.where(ts.isNotNull() & s.isNotNull())
-    return scored.groupBy(F.to_date(ts).alias("date")).agg(
-        F.sum(s.cast("decimal(38,18)")).alias("total"), F.count(F.lit(1)).alias("scored")
-    )
-
-
-def merge_daily_sentiment(spark: SparkSession, table: str, batch: DataFrame, batch_key: dt.date) -> None:
-    """Merge one batch of stored articles into the daily sentiment table at ``table``.
-
-    The table keeps one full version per merged batch, in partition
-    ``batch=<key>``. Merging batch B reads the newest version before B,
-    adds B's per-date totals and writes version B with overwrite, so a
-    restarted batch replaces its own version instead of counting twice.
-    """
-    key = batch_key.isoformat()
-    contribution = _batch_contribution(batch)
-    try:
-        versions = spark.read.parquet(table)
-        earlier = versions.where(F.col("batch") < F.lit(key)).agg(F.max("batch")).first()[0]
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        earlier = None
-    if earlier is None:
-        merged = contribution
-    else:
-        previous = versions.where(F.col("batch") == F.lit(earlier)).select("date", "total", "scored")
-        merged = (
-            previous.unionByName(contribution)
-            .groupBy("date")
-            .agg(F.sum("total").cast("decimal(38,18)").alias("total"), F.sum("scored").alias("scored"))
-        )
-    merged.coalesce(1).write.mode("overwrite").parquet(f"{table}/batch={key}")
-
-
-def read_daily_sentiment(spark: SparkSession, table: str) -> DataFrame:
-    versions = spark.read.parquet(table)
-    latest = versions.agg(F.max("batch")).first()[0]
-    current = versions.where(F.col("batch") == F.lit(latest))
-    return current.select(
-        "date", (F.col("total").cast("double") / F.col("scored")).alias("sentiment"), F.col("scored").cast("bigint")
-    )
-
-
-def daily_sentiment_upsert(spark, base_dir):
-    """Feed the stored articles to the daily table in batches by UTC creation date."""
-    use_utc(spark)
-    stored = tables.read_articles_stored(spark, tables.table_path(base_dir, "articles"))
-    table = new_work_dir(spark, "daily-sentiment")
-    created = F.to_date("created_at")
-    days = [r.d for r in stored.select(created.alias("d")).distinct().orderBy("d").collect()]
-    for day in days:
-        merge_daily_sentiment(spark, table, stored.where(created == F.lit(day)), day)
-    return read_daily_sentiment(spark, table)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ergwire.functions import times
-from ergwire.functions.text import strip_plain
+from ergwire.functions.text import bind, strip_plain
 
 _RSS_ITEM = T.StructType([
     T.StructField("title", T.StringType()),
@@ -62,8 +62,13 @@ def root_element(body: Column) -> Column:
 
 def parse_document(body: Column) -> Column:
     """Parse a body into a struct: kind ('rss', 'atom' or NULL), title, entries."""
-    root = root_element(body)
-    doc = F.from_xml(body, FEED_DOCUMENT, _XML_OPTIONS)
+    return bind(
+        F.struct(root_element(body).alias("root"), F.from_xml(body, FEED_DOCUMENT, _XML_OPTIONS).alias("doc")),
+        lambda parsed: _document_fields(parsed["root"], parsed["doc"]),
+    )
+
+
+def _document_fields(root: Column, doc: Column) -> Column:
     well_formed = doc.isNotNull() & doc["_corrupt_record"].isNull()
     kind = (
         F.when(well_formed & (root == "rss"), F.lit("rss"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ergwire.functions.text import WHITE_SPACE_RUN
+from ergwire.functions.text import WHITE_SPACE_RUN, bind
 
 RAW_BODY_CHARS = 5000
 
@@ -64,13 +64,16 @@ def decode_entities(text: Column) -> Column:
 
 def main_text(html: Column) -> Column:
     """The main text of an HTML page ('' when nothing is left)."""
-    page = F.regexp_replace(html, _DROP, "")
+    return bind(F.regexp_replace(html, _DROP, ""), _page_text)
+
+
+def _page_text(page: Column) -> Column:
     article = F.regexp_extract(page, _ARTICLE, 1)
     body = F.when(page.rlike(_HAS_BODY), F.regexp_extract(page, _BODY, 1)).otherwise(page)
     body = F.regexp_replace(body, _CHROME, "")
     region = F.when(page.rlike(_HAS_ARTICLE), article).otherwise(body)
     plain = F.regexp_replace(F.regexp_replace(region, _BLOCK_TAG, "\n"), _ANY_TAG, "")
-    decoded = decode_entities(plain)
+    decoded = bind(plain, decode_entities)
     collapsed = F.regexp_replace(decoded, WHITE_SPACE_RUN, " ")
     return F.regexp_replace(collapsed, "^ | $", "")
 
