@@ -232,3 +232,105 @@ def duplicate_url_audit(stored: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") >= 2)
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states a report's result over the raw tables, registered as
+# views under their own names; tests compare the DataFrame result with it.
+
+# UTC instant of the stored publication text, as a DuckDB expression.
+UTC_FROM_TEXT_SQL = r"""
+(CASE WHEN regexp_full_match(published_at,
+        '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?')
+      AND (length(published_at) < 20 OR right(published_at, 6) NOT SIMILAR TO '[+-].*'
+           OR (CAST(substr(right(published_at, 6), 2, 2) AS INT) < 24
+               AND CAST(substr(right(published_at, 6), 5, 2) AS INT) < 60))
+      AND CAST(substr(published_at, 18, 2) AS INT) < 60
+ THEN try_strptime(substr(published_at, 1, 10) || ' ' || substr(published_at, 12, 8) || '.'
+        || rpad(regexp_extract(published_at, '^.{19}\.(\d{1,6})', 1), 6, '0'),
+        '%Y-%m-%d %H:%M:%S.%f')
+      - to_minutes(CAST(CASE WHEN regexp_matches(published_at, '[+-]\d{2}:\d{2}$')
+          THEN (CASE WHEN substr(right(published_at, 6), 1, 1) = '-' THEN -1 ELSE 1 END)
+               * (CAST(substr(right(published_at, 6), 2, 2) AS INT) * 60
+                  + CAST(substr(right(published_at, 6), 5, 2) AS INT))
+          ELSE 0 END AS BIGINT))
+ END)
+"""
+
+SCORE_SQL = "(CASE WHEN isnan(sentiment) THEN NULL ELSE sentiment END)"
+
+TO_UTC_SQL = f"SELECT id, {UTC_FROM_TEXT_SQL} AS published_utc FROM articles"
+
+DAILY_VOLUME_SQL = f"""
+SELECT CAST(ts AS DATE) AS date, count(*) AS articles
+FROM (SELECT {UTC_FROM_TEXT_SQL} AS ts FROM articles) WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+DAILY_SENTIMENT_SQL = f"""
+SELECT CAST(ts AS DATE) AS date, avg(s) AS sentiment
+FROM (SELECT {UTC_FROM_TEXT_SQL} AS ts, {SCORE_SQL} AS s FROM articles)
+WHERE ts IS NOT NULL AND s IS NOT NULL GROUP BY 1
+"""
+
+SOURCE_DAILY_VOLUME_SQL = f"""
+SELECT source, CAST(ts AS DATE) AS date, count(*) AS articles
+FROM (SELECT source, {UTC_FROM_TEXT_SQL} AS ts FROM articles) WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+DATE_BOUNDS_SQL = f"""
+SELECT min(CAST(ts AS DATE)) AS min_date, max(CAST(ts AS DATE)) AS max_date
+FROM (SELECT {UTC_FROM_TEXT_SQL} AS ts FROM articles)
+"""
+
+KPIS_SQL = f"""
+SELECT count(*) AS articles, avg({SCORE_SQL}) AS mean_sentiment, count(DISTINCT source) AS sources
+FROM articles
+"""
+
+LABEL_SQL = f"""(CASE WHEN coalesce({SCORE_SQL}, 0) > 0.1 THEN 'Positive'
+      WHEN coalesce({SCORE_SQL}, 0) < -0.1 THEN 'Negative' ELSE 'Neutral' END)"""
+
+SENTIMENT_LABEL_SQL = f"SELECT id, {LABEL_SQL} AS label FROM articles"
+
+SENTIMENT_LABEL_MIX_SQL = f"""
+SELECT source, count(*) AS articles,
+       count(*) FILTER (WHERE label = 'Positive') AS positive,
+       count(*) FILTER (WHERE label = 'Neutral') AS neutral,
+       count(*) FILTER (WHERE label = 'Negative') AS negative
+FROM (SELECT source, {LABEL_SQL} AS label FROM articles) GROUP BY source
+"""
+
+SOURCE_FILTER_SQL = """
+SELECT id, source FROM articles WHERE source IN ('Meridale Energy Wire', 'BarrelBoard Markets')
+"""
+
+TOPIC_FILTER_SQL = """
+SELECT id, title FROM articles
+WHERE contains(lower(title), 'hydrogen') OR contains(lower(title), 'lng') OR contains(lower(title), 'oil prices')
+"""
+
+DATE_RANGE_FILTER_SQL = f"""
+SELECT id, ts AS published_utc FROM (SELECT id, {UTC_FROM_TEXT_SQL} AS ts FROM articles)
+WHERE ts >= TIMESTAMP '2024-03-01 00:00:00' AND ts < TIMESTAMP '2024-03-16 00:00:00'
+"""
+
+SOURCE_OPTIONS_SQL = """
+SELECT source, CAST(row_number() OVER (ORDER BY source COLLATE "C") AS INT) AS rank,
+       row_number() OVER (ORDER BY source COLLATE "C") <= 5 AS is_default
+FROM (SELECT DISTINCT source FROM articles WHERE source IS NOT NULL)
+"""
+
+PREVIEW_ARTICLES_SQL = """
+SELECT id, source, title, url, published_at FROM articles ORDER BY id LIMIT 5
+"""
+
+DUPLICATE_URL_AUDIT_SQL = """
+SELECT url, count(*) AS copies, min(id) AS first_id, max(id) AS last_id,
+       CAST(min(created_at) AS TIMESTAMP) AS first_created_at, CAST(max(created_at) AS TIMESTAMP) AS last_created_at
+FROM articles GROUP BY url HAVING count(*) >= 2
+"""
+
+EASTERN_DISPLAY_SQL = f"""
+SELECT id, coalesce(strftime(timezone('America/New_York', timezone('UTC', ts)), '%Y-%m-%d %H:%M'), '') AS published_et
+FROM (SELECT id, {UTC_FROM_TEXT_SQL} AS ts FROM articles)
+"""

@@ -347,3 +347,34 @@ def page_fetch_outcomes(pages: DataFrame) -> DataFrame:
         F.sum("failed").alias("failed"),
         F.count_if(F.col("n") > 1).alias("retried_urls"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+FEED_UPTIME_DAILY_SQL = """
+SELECT feed_id, CAST(timezone('UTC', fetched_at) AS DATE) AS date, count(*) AS polls,
+       count(*) FILTER (WHERE status_code IS NOT NULL AND status_code < 400) AS ok_polls,
+       count(*) FILTER (WHERE status_code IS NULL) AS failed_requests,
+       avg(latency_ms) AS mean_latency_ms
+FROM (SELECT DISTINCT ON (poll_id) * FROM feed_polls) GROUP BY 1, 2
+"""
+
+PAGE_FETCH_OUTCOMES_SQL = r"""
+WITH f AS (SELECT DISTINCT ON (fetch_id) * FROM article_pages),
+h AS (SELECT regexp_replace(lower(regexp_replace(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)', 1),
+                                                  '^.*@', '')), '^www\.', '') AS host, url, status_code FROM f),
+u AS (SELECT host, url, count(*) AS n,
+             count(*) FILTER (WHERE status_code BETWEEN 200 AND 399) AS ok,
+             count(*) FILTER (WHERE status_code BETWEEN 400 AND 499) AS client_errors,
+             count(*) FILTER (WHERE status_code >= 500) AS server_errors,
+             count(*) FILTER (WHERE status_code IS NULL) AS failed
+      FROM h GROUP BY 1, 2)
+SELECT host, count(*) AS urls, sum(n) AS fetches, sum(ok) AS ok, sum(client_errors) AS client_errors,
+       sum(server_errors) AS server_errors, sum(failed) AS failed, count(*) FILTER (WHERE n > 1) AS retried_urls
+FROM u GROUP BY host
+"""
+
+FEED_CATALOG_SQL = """
+SELECT feed_id, feed_group, feed_url, CAST(row_number() OVER (ORDER BY feed_id) - 1 AS INT) AS catalog_pos
+FROM feeds WHERE feed_group = 'Major Wires'
+"""
