@@ -67,7 +67,7 @@ def stored_time_to_utc(text: Column) -> Column:
     frac = F.rpad(_group(text, p, 7), 6, "0")
     micros = F.when(frac == "", F.lit(0)).otherwise(frac.cast("int"))
     sec = _int(_group(text, p, 6))
-    sec_dec = (sec.cast("decimal(10,6)") + micros.cast("decimal(10,6)") / F.lit(1_000_000)).cast(
+    sec_dec = (sec.cast("decimal(20,6)") + micros.cast("decimal(20,6)") / F.lit(1_000_000)).cast(
         "decimal(8,6)"
     )
     hour, minute = _int(_group(text, p, 4)), _int(_group(text, p, 5))
