@@ -35,7 +35,7 @@ def stored_articles(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = tables.read_articles_stored(spark, tables.table_path(base_dir, "articles"))
     if stored is None:
         return spark.createDataFrame([], schemas.ARTICLES_STORED)
-    return stored
+    return tables.spread(stored)
 
 
 def typed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -202,10 +202,11 @@ def energy_filter_broad(spark, base_dir):
 
 
 def energy_daily_sentiment(spark, base_dir):
-    relevant = eo.energy_filter(stored_articles(spark, base_dir), ref(spark, base_dir, "relevance_terms"), "topics")
     start, end = ENERGY_MONTH
-    in_month = ao.date_range_filter(ao.typed_articles(relevant), start, end)
-    return ao.daily_sentiment_counted(in_month)
+    # The cheap date predicate goes first so the substring scan only sees March rows.
+    in_month = ao.date_range_filter(typed(spark, base_dir), start, end)
+    relevant = eo.energy_filter(in_month, ref(spark, base_dir, "relevance_terms"), "topics")
+    return ao.daily_sentiment_counted(relevant)
 
 
 # ---------------------------------------------------------------- entities

@@ -10,11 +10,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ergwire.operators import feeds as fo
 from ergwire.plans import ingest, reports
 from ergwire.session import new_work_dir, use_utc
 from ergwire.sources import feeds as fd
+from ergwire.sources import fetch
 from ergwire.sources import pages as pg
 from ergwire.sources import tables
 
@@ -24,12 +26,12 @@ HEALTH_GROUP = "Major Wires"
 
 def polls(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return tables.read_feed_polls(spark, base_dir)
+    return tables.spread(tables.read_feed_polls(spark, base_dir))
 
 
 def page_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return tables.read_article_pages(spark, base_dir)
+    return tables.spread(tables.read_article_pages(spark, base_dir))
 
 
 def feeds(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -190,3 +192,9 @@ def conform_articles(spark, base_dir):
     candidates = fo.recent_candidates(polls(spark, base_dir), AS_OF)
     attached = fo.attach_bodies(candidates, pg.body_fallback(page_rows(spark, base_dir)))
     return ingest.conform_articles(attached, AS_OF)
+
+
+def fetch_urls(spark, base_dir):
+    """Fetch every catalog feed URL once; failures are rows with a 'request: ' error."""
+    catalog = feeds(spark, base_dir).select(F.col("feed_url").alias("url"))
+    return fetch.fetch_urls(catalog)

@@ -59,8 +59,8 @@ def _ingest(spark, base_dir, profile):
     store = working_store(spark, base_dir)
     result = ingest.ingest_articles(
         store,
-        tables.read_feed_polls(spark, base_dir),
-        tables.read_article_pages(spark, base_dir),
+        tables.spread(tables.read_feed_polls(spark, base_dir)),
+        tables.spread(tables.read_article_pages(spark, base_dir)),
         references(spark, base_dir),
         AS_OF,
         profile,

@@ -69,3 +69,17 @@ def read_articles_stored(spark: SparkSession, path: str) -> DataFrame | None:
 def read_reference(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A fixed-size reference list: lexicon, gazetteer, topic_keywords, relevance_terms."""
     return read_table(spark, base_dir, name)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer tasks than cores.
+
+    A table stored as one small file with one row group scans in a single
+    task, which would run row-heavy parsing and enrichment serially. Large
+    tables already scan in many splits and are returned unchanged, so no
+    shuffle is added where the input is big.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -203,3 +203,24 @@ def test_append_is_idempotent(spark):
     assert first.written == 1 and first.rows.first().title == "t"
     assert ingest.append_articles(store, cands).written == 0
     assert store.read().count() == 2
+
+
+def test_fetch_keeps_failures_as_rows(spark):
+    from ergwire.sources import fetch
+
+    def fake_transport(url, timeout):
+        # Made-up responses: one page, one error status, one failed request.
+        if url.endswith("/ok"):
+            return 200, "<rss/>"
+        if url.endswith("/gone"):
+            return 404, "missing"
+        raise TimeoutError("timed out")
+
+    urls = spark.createDataFrame([("http://a.example/ok",), ("http://a.example/gone",), ("http://b.example/x",),
+                                  ("http://a.example/ok",), (None,)], "url string")
+    got = {r.url: r for r in fetch.fetch_urls(urls, fake_transport).collect()}
+    assert set(got) == {"http://a.example/ok", "http://a.example/gone", "http://b.example/x"}
+    assert got["http://a.example/ok"].status_code == 200 and got["http://a.example/ok"].error is None
+    assert got["http://a.example/gone"].status_code == 404
+    failed = got["http://b.example/x"]
+    assert failed.status_code is None and failed.body is None and failed.error.startswith("request: ")
