@@ -376,5 +376,10 @@ FROM u GROUP BY host
 
 FEED_CATALOG_SQL = """
 SELECT feed_id, feed_group, feed_url, CAST(row_number() OVER (ORDER BY feed_id) - 1 AS INT) AS catalog_pos
+FROM feeds
+"""
+
+FEED_CATALOG_GROUP_SQL = """
+SELECT feed_id, feed_group, feed_url, CAST(row_number() OVER (ORDER BY feed_id) - 1 AS INT) AS catalog_pos
 FROM feeds WHERE feed_group = 'Major Wires'
 """

@@ -42,12 +42,12 @@ def feeds(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- catalog and entries
 
 
-def feed_catalog(spark, base_dir, group: str = HEALTH_GROUP):
+def feed_catalog(spark, base_dir, group: str = fo.ALL_GROUPS):
     return fo.feed_catalog(feeds(spark, base_dir), group)
 
 
-def feed_catalog_all(spark, base_dir):
-    return fo.feed_catalog(feeds(spark, base_dir), fo.ALL_GROUPS)
+def feed_catalog_group(spark, base_dir):
+    return fo.feed_catalog(feeds(spark, base_dir), HEALTH_GROUP)
 
 
 def feed_entries(spark, base_dir):

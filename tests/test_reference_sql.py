@@ -29,6 +29,7 @@ CASES = [
     (feed_jobs.feed_uptime_daily, fo.FEED_UPTIME_DAILY_SQL),
     (feed_jobs.page_fetch_outcomes, fo.PAGE_FETCH_OUTCOMES_SQL),
     (feed_jobs.feed_catalog, fo.FEED_CATALOG_SQL),
+    (feed_jobs.feed_catalog_group, fo.FEED_CATALOG_GROUP_SQL),
 ]
 
 
