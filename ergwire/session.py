@@ -2,12 +2,14 @@
 
 Jobs that write intermediate tables (stream checkpoints, stores, lineage
 cuts) put them under the folder the cluster names in
-``spark.checkpoint.dir``. The setting is read from the session; a job
-never invents a machine-local folder on its own.
+``spark.checkpoint.dir``. The setting is read from the session. Only where
+it is unset and Spark runs inside one process, as in tests, does a new
+temporary folder take its place.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,12 +23,14 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session has none, because falling back to a local
-    temporary folder would break on a cluster.
+    Raises when a cluster session has none, because executors could not reach
+    a local temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="ergwire-")
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
