@@ -23,6 +23,20 @@ Answer = Callable[[list[bytes]], list[bytes]]
 Finish = Callable[[bytes, dict[int, bytes]], pa.Table]
 
 
+#: Rows that ask together hold at most this many bytes, or are one row.
+BATCH_BYTES = 8 << 20
+
+
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Halve a batch until each part is small enough."""
+    if batch.num_rows < 2 or batch.nbytes <= BATCH_BYTES:
+        yield batch
+    else:
+        half = batch.num_rows // 2
+        yield from _parts(batch.slice(0, half))
+        yield from _parts(batch.slice(half))
+
+
 def consult(frame: DataFrame, prepare: Prepare, answer: Answer, finish: Finish, schema: str) -> DataFrame:
     """Ask about the keys of each batch and rebuild rows from the answers.
 
@@ -37,7 +51,7 @@ def consult(frame: DataFrame, prepare: Prepare, answer: Answer, finish: Finish,
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        for number, batch in enumerate(batches):
+        for number, batch in enumerate(part for whole in batches for part in _parts(whole)):
             questions, memory = prepare(batch, bits)
             parts = list(questions)
             spread = (task * 7919 + number) % (1 << bits)

@@ -2,7 +2,7 @@
 
 The operators on whole texts work on slices of a column: the UTF-8 bytes of
 several texts one after another, with the offset of each text. A slice holds a
-few megabytes, or one text if that is longer, so memory stays bounded.
+megabyte, or one text if that is longer, so memory stays bounded.
 Hashes of byte ranges come from prefix sums of a polynomial over 64-bit
 integers, so each range costs the same whatever its length.
 """
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: Texts of a slice, so that their numbers fit in 16 bits.
 SLICE_ROWS = 1 << 16
 
