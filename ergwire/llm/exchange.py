@@ -122,41 +122,44 @@ def unpacked(body: bytes, *kinds: type) -> list[np.ndarray]:
     ]
 
 
-def occurrences(rows: DataFrame) -> DataFrame:
+def occurrences(
+    rows: DataFrame, keys: Callable[[pa.RecordBatch], list[np.ndarray]],
+    result: Callable[[np.ndarray, list[np.ndarray]], pa.Table], schema: str,
+) -> DataFrame:
     """How often each key of each row occurs in the whole table.
 
-    ``rows`` has id and keys, a binary column of unsigned 64-bit hashes.
-    Returns id and counts, unsigned 16-bit integers in the order of the keys,
-    at most 65535. Keys are compared by their leading 34 bits or more, so a
+    The first column of ``rows`` is an id. ``keys`` gives the unsigned 64-bit
+    hashes of every row of a batch. ``result`` gets ids and, for each, the
+    counts in the order of its keys, as integers up to 65535, and returns rows
+    of ``schema``. Keys are compared by their leading 34 bits or more, so a
     count may be too high but never too low.
     """
 
     def prepare(batch: pa.RecordBatch, bits: int) -> tuple[dict[int, bytes], bytes]:
-        bodies = batch.column(1).to_pylist()
-        keys = np.frombuffer(b"".join(bodies), np.uint64)
-        known, place, times = np.unique(keys >> np.uint64(32 - bits), return_inverse=True, return_counts=True)
+        each = keys(batch)
+        every = np.concatenate([*each, np.empty(0, np.uint64)])
+        known, place, times = np.unique(every >> np.uint64(32 - bits), return_inverse=True, return_counts=True)
         bounds = np.searchsorted(known >> np.uint64(32), np.arange((1 << bits) + 1, dtype=np.uint64))
         short, times = known.astype(np.uint32), np.minimum(times, 65_535).astype(np.uint16)
         questions = {
             part: packed(short[a:b], times[a:b])
             for part, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)) if b > a
         }
-        sizes = np.array([len(body) // 8 for body in bodies], dtype=np.int64)
+        sizes = np.array([len(one) for one in each], dtype=np.int64)
         return questions, packed(batch.column(0).to_numpy().astype(np.int64), sizes, place.astype(np.uint32))
 
     def answer(questions: list[bytes]) -> list[bytes]:
         parts = [unpacked(body, np.uint32, np.uint16) for body in questions]
-        keys, place = np.unique(np.concatenate([keys for keys, _ in parts]), return_inverse=True)
-        totals = np.bincount(place, np.concatenate([times for _, times in parts]), minlength=len(keys))
+        known, place = np.unique(np.concatenate([short for short, _ in parts]), return_inverse=True)
+        totals = np.bincount(place, np.concatenate([times for _, times in parts]), minlength=len(known))
         counts = np.minimum(totals[place], 65_535).astype(np.uint16)
-        ends = np.cumsum([len(keys) for keys, _ in parts])
-        return [counts[end - len(keys) : end].tobytes() for end, (keys, _) in zip(ends, parts, strict=True)]
+        ends = np.cumsum([len(short) for short, _ in parts])
+        return [counts[end - len(short) : end].tobytes() for end, (short, _) in zip(ends, parts, strict=True)]
 
     def finish(memory: bytes, answers: dict[int, bytes]) -> pa.Table:
         ids, sizes, place = unpacked(memory, np.int64, np.int64, np.uint32)
         counts = np.frombuffer(b"".join(answers[part] for part in sorted(answers)), np.uint16)[place]
         ends = np.cumsum(sizes)
-        found = [counts[end - size : end].tobytes() for end, size in zip(ends, sizes, strict=True)]
-        return pa.table([pa.array(ids), pa.array(found, pa.binary())], names=["id", "counts"])
+        return result(ids, [counts[end - size : end] for end, size in zip(ends.tolist(), sizes.tolist(), strict=True)])
 
-    return consult(rows.select(F.col("id").cast("long"), "keys"), prepare, answer, finish, "id long, counts binary")
+    return consult(rows, prepare, answer, finish, schema)

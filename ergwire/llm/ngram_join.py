@@ -141,18 +141,14 @@ def _elements(raw: bytes) -> np.ndarray:
     return out.view(np.uint64).reshape(-1)
 
 
-def _keys(sets: DataFrame, share: float) -> DataFrame:
-    """id and keys: the given share of each set's elements, smallest hashes first."""
+def _sample(share: float):
+    """A function that takes the given share of each set's elements, smallest first, as keys."""
 
-    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = []
-            for raw in batch.column(1).to_pylist():
-                elements = _elements(raw)
-                keys.append((mix(elements[: int(np.ceil(share * len(elements)))]) if share < 1 else mix(elements)).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.binary())], names=["id", "keys"])
+    def take(batch: pa.RecordBatch) -> list[np.ndarray]:
+        sets = [_elements(raw) for raw in batch.column(1).to_pylist()]
+        return [mix(elements[: int(np.ceil(share * len(elements)))]) for elements in sets]
 
-    return sets.select("doc_id", "shingles").mapInArrow(take, "id long, keys binary")
+    return take
 
 
 def _rare_lists(sets: DataFrame, similarity: float) -> DataFrame:
@@ -162,7 +158,9 @@ def _rare_lists(sets: DataFrame, similarity: float) -> DataFrame:
     one more than that has to hold a common one. Sets of which more elements
     occur nowhere else are left out.
     """
-    counts = occurrences(_keys(sets, 1)).withColumnRenamed("id", "doc_id")
+
+    def as_bytes(ids: np.ndarray, counts: list[np.ndarray]) -> pa.Table:
+        return pa.table([pa.array(ids), pa.array([one.tobytes() for one in counts], pa.binary())], names=["doc_id", "counts"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,19 +177,19 @@ def _rare_lists(sets: DataFrame, similarity: float) -> DataFrame:
                 [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(docs))], names=["key", "doc_id"]
             )
 
-    return sets.join(counts, "doc_id").select("doc_id", "shingles", "counts").mapInArrow(choose, "key long, doc_id long")
+    rows = sets.select("doc_id", "shingles")
+    counts = occurrences(rows, _sample(1), as_bytes, "doc_id long, counts binary")
+    return rows.join(counts, "doc_id").select("doc_id", "shingles", "counts").mapInArrow(choose, "key long, doc_id long")
 
 
 def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
     """Ids of the sets of which enough elements, in a sample by hash, occur in other sets."""
-    counts = occurrences(_keys(sets, _SHARE_OF_SAMPLE))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            alone = [int((np.frombuffer(raw, np.uint16) < 2).sum()) for raw in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(alone, pa.int64())], names=["doc_id", "alone"])
+    def count(ids: np.ndarray, counts: list[np.ndarray]) -> pa.Table:
+        alone = [int((one < 2).sum()) for one in counts]
+        return pa.table([pa.array(ids), pa.array(alone, pa.int64())], names=["doc_id", "alone"])
 
-    alone = counts.mapInArrow(count, "doc_id long, alone long")
+    alone = occurrences(sets.select("doc_id", "shingles"), _sample(_SHARE_OF_SAMPLE), count, "doc_id long, alone long")
     t = _thousandths(similarity)
     return sets.select("doc_id", "n_shingles").join(alone, "doc_id").where(
         F.col("alone") * 1000 <= F.col("n_shingles") * (1000 - t)

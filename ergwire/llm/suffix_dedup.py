@@ -66,18 +66,24 @@ def anchors(part: TextSlice, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return mix(grams[at]), at, first, last, hashes
 
 
-def _anchor_keys(documents: DataFrame, length: int) -> DataFrame:
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch.column(1)):
-                keys, at, *_ = anchors(part, length)
-                bounds = np.searchsorted(at, part.offsets).tolist()
-                found = [keys[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(part.first, len(part)), pa.array(found, pa.binary())], names=["id", "keys"]
-                )
+def _repeated_anchors(documents: DataFrame, length: int) -> DataFrame:
+    """_key and flags of texts with repeated anchors; one byte for each anchor, 1 if it is repeated."""
+
+    def find(batch: pa.RecordBatch) -> list[np.ndarray]:
+        found = []
+        for part in text_slices(batch.column(1)):
+            keys, at, *_ = anchors(part, length)
+            bounds = np.searchsorted(at, part.offsets).tolist()
+            found += [keys[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        return found
+
+    def mark(ids: np.ndarray, counts: list[np.ndarray]) -> pa.Table:
+        some = [k for k, one in enumerate(counts) if (one > 1).any()]
+        flags = pa.array([(counts[k] > 1).tobytes() for k in some], pa.binary())
+        return pa.table([pa.array(ids[some]), flags], names=["_key", "flags"])
 
-    return documents.select("_key", "text").mapInArrow(find, "id long, keys binary")
+    counts = occurrences(documents.select("_key", "text"), find, mark, "_key long, flags binary")
+    return counts.dropDuplicates(["_key"])
 
 
 def matching_ranges(
@@ -150,15 +156,7 @@ def _equal_strings(
 
 def _repeated_ranges(documents: DataFrame, length: int) -> DataFrame:
     """_key and ranges (pairs of 64-bit integers, from and to) of texts with repeated strings."""
-    counts = occurrences(_anchor_keys(documents, length))
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            flags = [(np.frombuffer(raw, np.uint16) > 1).tobytes() for raw in batch.column(1).to_pylist()]
-            some = pa.array([b"\x01" in one for one in flags], pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(flags, pa.binary())], names=["_key", "flags"]).filter(some)
-
-    marked = counts.mapInArrow(mark, "_key long, flags binary").dropDuplicates(["_key"])
+    marked = _repeated_anchors(documents, length)
     columns = documents.columns
 
     def prepare(batch: pa.RecordBatch, bits: int) -> tuple[dict[int, bytes], bytes]:
