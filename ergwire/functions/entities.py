@@ -27,7 +27,8 @@ def _keep_text(arr: Column) -> Column:
 
 
 def _from_json(entities: Column) -> Column:
-    return bind(F.from_json(entities, ENTITY_JSON_SCHEMA), _json_mentions)
+    whole = F.when(F.rtrim(entities).endswith("}"), entities)  # from_json ignores text after the object
+    return bind(F.from_json(whole, ENTITY_JSON_SCHEMA, {"allowSingleQuotes": "false"}), _json_mentions)
 
 
 def _json_mentions(parsed: Column) -> Column:

@@ -15,18 +15,18 @@ from pyspark.sql import functions as F
 # fraction, optional zone 'Z' or +HH:MM / -HH:MM.
 STORED_TIME = (
     r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?"
-    r"(?:(Z)|([+-])(\d{2}):(\d{2}))?$"
+    r"(?:(Z)|([+-])(\d{2}):(\d{2}))?\z"
 )
 
 # Feed dates, RFC 822: optional weekday, day, English month, year, time, zone.
 RFC822_TIME = (
     r"^(?:(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), ?)?(\d{1,2}) "
     r"(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) (\d{4}) "
-    r"(\d{2}):(\d{2}):(\d{2}) ([+-]\d{4}|UT|GMT|Z|EST|EDT|PST)$"
+    r"(\d{2}):(\d{2}):(\d{2}) ([+-]\d{4}|UT|GMT|Z|EST|EDT|PST)\z"
 )
 
 # Feed dates, ISO 8601 with a required zone.
-ISO_FEED_TIME = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:(Z)|([+-])(\d{2}):(\d{2}))$"
+ISO_FEED_TIME = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:(Z)|([+-])(\d{2}):(\d{2}))\z"
 
 # Named zones accepted in feed dates, as fixed offsets in minutes.
 NAMED_ZONE_MINUTES = {"UT": 0, "GMT": 0, "Z": 0, "EST": -300, "EDT": -240, "PST": -480}

@@ -1,21 +1,15 @@
-"""Near-duplicate article bodies: shingles, MinHash buckets, exact check, components.
+"""Near-duplicate article bodies: shingles, exact candidate search, components.
 
 1. Each body becomes the set of its 5-token shingles (64-bit hashes).
    Bodies with fewer than 5 tokens have none and are left out.
 2. Rows with identical shingle sets are collapsed first (one group by a
    hash of the sorted set), so a story stored many times costs one
    representative downstream, however large that group of copies is.
-3. Representatives get a MinHash signature (``SIGNATURE`` hashes) cut
-   into ``BANDS`` bands; rows sharing a band value form a bucket. Every
-   member of a bucket is checked against the bucket's smallest id with
-   the exact Jaccard similarity of the two sets, never all pairs, so a
-   hot bucket costs one comparison per member.
-4. Links (similarity >= threshold) are merged into connected components
-   by iterated min-label propagation, checkpointing each round.
-
-With 20 bands of 3 hashes, a pair at similarity 0.8 shares some band
-with probability 1 - (1 - 0.8^3)^20 > 0.999999, and components chain
-through the bucket leaders; identical bodies always group.
+3. Two similar sets share one of their rarest shingles, so only stories
+   that do are compared: first with the first story of a shingle, then
+   among those that are not connected yet.
+4. Links (similarity >= threshold) are merged into connected components,
+   checkpointing each round.
 """
 
 from __future__ import annotations
@@ -28,10 +22,6 @@ from ergwire.session import checkpoint_root
 
 SHINGLE_TOKENS = 5
 THRESHOLD = 0.8
-BANDS = 20
-ROWS_PER_BAND = 3
-SIGNATURE = BANDS * ROWS_PER_BAND
-MAX_ROUNDS = 50
 
 
 def shingle_set(toks: Column, k: int = SHINGLE_TOKENS) -> Column:
@@ -46,43 +36,66 @@ def shingle_set(toks: Column, k: int = SHINGLE_TOKENS) -> Column:
     return tx.bind(toks, windows)
 
 
-def _signature(shingles: Column) -> Column:
-    return tx.bind(
-        shingles,
-        lambda sh: F.transform(
-            F.sequence(F.lit(0), F.lit(SIGNATURE - 1)),
-            lambda seed: F.array_min(F.transform(sh, lambda s: F.xxhash64(s, seed))),
-        ),
-    )
-
-
 def _jaccard(a: Column, b: Column) -> Column:
     inter = F.size(F.array_intersect(a, b))
     return inter / (F.size(a) + F.size(b) - inter)
 
 
 def _components(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Connected components by min-label propagation: (node, label = smallest id reached)."""
-    spark = links.sparkSession
-    checkpoint_root(spark)
+    """Connected components: (node, label = smallest id reached).
+
+    Each round takes the smallest label of all neighbours and then the label
+    of that label, so long chains shrink fast; rounds go on until nothing changes.
+    """
     edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         links.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     ).distinct().checkpoint(eager=True)
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
+    while True:
         proposed = edges.join(labels, edges.src == labels.node).select(F.col("dst").alias("node"), "label")
-        updated = (
-            labels.unionByName(proposed).groupBy("node").agg(F.min("label").alias("label")).checkpoint(eager=True)
-        )
+        nearest = labels.unionByName(proposed).groupBy("node").agg(F.min("label").alias("label"))
+        jump = labels.select(F.col("node").alias("label"), F.col("label").alias("further"))
+        updated = nearest.join(jump, "label").select("node", F.least("label", "further").alias("label")).checkpoint(eager=True)
         changed = updated.alias("u").join(labels.alias("l"), "node").where(F.col("u.label") != F.col("l.label"))
         labels = updated
         if changed.isEmpty():
-            break
-    return labels
+            return labels
+
+
+def _rare_shingles(sets: DataFrame) -> DataFrame:
+    """(shingle, rep) for the rarest shingles of each set.
+
+    Two sets of the wanted similarity share at least one of them: a set may
+    lack a fifth of its shingles in the other one, and one more is listed.
+    """
+    each = sets.select("rep", F.size("sh").alias("n"), F.explode("sh").alias("shingle"))
+    counts = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("times"))
+    ordered = each.join(counts, "shingle").groupBy("rep").agg(
+        F.first("n").alias("n"), F.array_sort(F.collect_list(F.struct("times", "shingle"))).alias("by_rarity")
+    )
+    listed = F.col("n") - F.ceil(F.col("n") * F.lit(THRESHOLD) - 1e-9).cast("int") + 1
+    return ordered.select("rep", F.explode(F.slice("by_rarity", F.lit(1), listed)).alias("one")).where(
+        "one.times > 1"
+    ).select("rep", F.col("one.shingle").alias("shingle"))
+
+
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets reach the wanted similarity."""
+    return (
+        pairs.join(sets.select(F.col("rep").alias("a"), F.col("sh").alias("sa")), "a")
+        .join(sets.select(F.col("rep").alias("b"), F.col("sh").alias("sb")), "b")
+        .where(_jaccard(F.col("sa"), F.col("sb")) >= F.lit(THRESHOLD))
+        .select("a", "b")
+    )
 
 
 def near_duplicate_stories(stored: DataFrame) -> DataFrame:
-    """Rows in near-copy groups of two or more: id, group_id (smallest id), group_size."""
+    """Rows in near-copy groups of two or more: id, group_id (smallest id), group_size.
+
+    The search is exact. Stories that share a rare shingle are first compared
+    with the first story of that shingle. What this connects needs no further
+    comparison; only pairs that are still in different groups follow.
+    """
     checkpoint_root(stored.sparkSession)
     # Shingle sets feed several branches below; materialize them once.
     rows = (
@@ -92,35 +105,17 @@ def near_duplicate_stories(stored: DataFrame) -> DataFrame:
         .checkpoint(eager=True)
     )
     reps = rows.groupBy("set_key").agg(F.min("id").alias("rep"))
-    signed = (
-        reps.join(rows.select(F.col("id").alias("rep"), "sh"), "rep")
-        .select("rep", "sh", _signature(F.col("sh")).alias("sig"))
-        .checkpoint(eager=True)
-    )
-    banded = signed.select(
-        "rep",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(BANDS - 1)),
-                lambda b: F.xxhash64(b, F.slice(F.col("sig"), b * ROWS_PER_BAND + 1, ROWS_PER_BAND)),
-            )
-        ).alias("band", "bucket"),
-    )
-    leaders = banded.groupBy("band", "bucket").agg(F.min("rep").alias("leader"))
-    pairs = (
-        banded.join(leaders, ["band", "bucket"])
-        .where(F.col("rep") != F.col("leader"))
-        .select(F.col("leader").alias("a"), F.col("rep").alias("b"))
-        .distinct()
-    )
-    sets = signed.select("rep", "sh")
-    checked = (
-        pairs.join(sets.select(F.col("rep").alias("a"), F.col("sh").alias("sa")), "a")
-        .join(sets.select(F.col("rep").alias("b"), F.col("sh").alias("sb")), "b")
-        .where(_jaccard(F.col("sa"), F.col("sb")) >= F.lit(THRESHOLD))
-        .select("a", "b")
-    )
-    labels = _components(checked, signed.select(F.col("rep").alias("node")))
+    sets = reps.join(rows.select(F.col("id").alias("rep"), "sh"), "rep").select("rep", "sh").checkpoint(eager=True)
+    nodes = sets.select(F.col("rep").alias("node"))
+    lists = _rare_shingles(sets).checkpoint(eager=True)
+    first = lists.groupBy("shingle").agg(F.min("rep").alias("a"))
+    led = lists.join(first, "shingle").where("a != rep").select("a", F.col("rep").alias("b")).distinct()
+    links = _similar(led, sets).checkpoint(eager=True)
+    labelled = lists.join(_components(links, nodes).withColumnRenamed("node", "rep"), "rep")
+    left = labelled.select("shingle", F.col("rep").alias("a"), F.col("label").alias("label_a"))
+    right = labelled.select("shingle", F.col("rep").alias("b"), F.col("label").alias("label_b"))
+    apart = left.join(right, "shingle").where("a < b AND label_a != label_b").select("a", "b").distinct()
+    labels = _components(links.unionByName(_similar(apart.join(led, ["a", "b"], "left_anti"), sets)), nodes)
     members = rows.join(reps.select("set_key", "rep"), "set_key").join(
         labels.select(F.col("node").alias("rep"), "label"), "rep"
     )

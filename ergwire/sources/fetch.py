@@ -10,6 +10,7 @@ before using it.
 
 from __future__ import annotations
 
+import re
 import sys
 import time
 import urllib.error
@@ -29,20 +30,41 @@ RESPONSE_SCHEMA = "url string, status_code int, latency_ms bigint, body string,
 Transport = Callable[[str, float], tuple[int, str]]
 
 
+#: Responses that a task holds before it hands them on.
+CHUNK = 50
+
+
+def decode_body(raw: bytes, charset: str | None) -> str:
+    """Text of a response in its declared charset: the header's, else the XML declaration's, else UTF-8."""
+    declared = re.match(rb"""\s*<\?xml[^>]*encoding=["']([\w.-]+)""", raw)
+    name = charset or (declared[1].decode("ascii") if declared else "utf-8")
+    try:
+        return raw.decode(name, errors="replace")
+    except LookupError:
+        return raw.decode("utf-8", errors="replace")
+
+
 def http_get(url: str, timeout: float) -> tuple[int, str]:
+    """Fetch a web address. Other schemes, such as local files, are refused, also after a redirect."""
+    opener = urllib.request.OpenerDirector()
+    for handler in (
+        urllib.request.HTTPHandler, urllib.request.HTTPSHandler, urllib.request.HTTPRedirectHandler,
+        urllib.request.HTTPDefaultErrorHandler, urllib.request.HTTPErrorProcessor, urllib.request.UnknownHandler,
+    ):
+        opener.add_handler(handler())
     request = urllib.request.Request(url, headers={"User-Agent": USER_AGENT})
     try:
-        with urllib.request.urlopen(request, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8", errors="replace")
+        with opener.open(request, timeout=timeout) as resp:
+            return resp.status, decode_body(resp.read(), resp.headers.get_content_charset())
     except urllib.error.HTTPError as err:
-        return err.code, err.read().decode("utf-8", errors="replace")
+        return err.code, decode_body(err.read(), err.headers.get_content_charset())
 
 
 def _fetcher(transport: Transport, timeout: float):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for urls in (batch["url"][k : k + CHUNK] for batch in batches for k in range(0, len(batch), CHUNK)):
             out = []
-            for url in batch["url"]:
+            for url in urls:
                 start = time.monotonic()
                 try:
                     status, body = transport(url, timeout)

@@ -17,6 +17,8 @@ CSV_WRITE_OPTIONS = {
     "nullValue": "",
     "emptyValue": "",
     "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
@@ -31,6 +33,7 @@ def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read an export back: header used, quoted line breaks kept."""
     return (
         spark.read.schema(schema)
-        .options(header="true", quote='"', escape='"', multiLine="true", nullValue="", emptyValue="")
+        .options(header="true", quote='"', escape='"', multiLine="true", nullValue="", emptyValue="",
+                 ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
         .csv(folder)
     )
