@@ -18,6 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ergwire.llm.text_arrays import release_memory
+
 Prepare = Callable[[pa.RecordBatch, int], tuple[dict[int, bytes], bytes]]
 Answer = Callable[[list[bytes]], list[bytes]]
 Finish = Callable[[bytes, dict[int, bytes]], pa.Table]
@@ -64,12 +66,14 @@ def consult(frame: DataFrame, prepare: Prepare, answer: Answer, finish: Finish,
             )
 
     def reply(table: pa.Table) -> pa.Table:
+        release_memory()
         if table["target"][0].as_py() < 0:
             return table.drop_columns(["target"])
         answers = answer(table["body"].to_pylist())
         return pa.table([table["batch"], table["part"], pa.array(answers, pa.binary())], names=["batch", "part", "body"])
 
     def gather(table: pa.Table) -> pa.Table:
+        release_memory()
         bodies = dict(zip(table["part"].to_pylist(), table["body"].to_pylist(), strict=True))
         return finish(bodies.pop(-1), bodies)
 

@@ -9,6 +9,7 @@ integers, so each range costs the same whatever its length.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -80,6 +81,18 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers outlive their tasks, and without this an idle one would
+    keep the memory of the largest batch it has seen.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[TextSlice]:
     """Cut a column into slices of at most ``max_bytes``, or of one text."""
     if not len(column):
@@ -92,6 +105,7 @@ def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Text
         start = offsets[first]
         yield TextSlice(first, data[start : offsets[last]], offsets[first : last + 1] - start)
         first = last
+    release_memory()
 
 
 class PrefixHash:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from ergwire.llm.text_arrays import PrefixHash, TextSlice, text_slices
 
 #: One Python worker remembers the ids of at most this many distinct pieces.
-MEMORY = 3_000_000
+MEMORY = 1_500_000
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _ONE_WORD = re.compile(rf" ?[{_LETTERS}]+")
@@ -121,8 +121,8 @@ class Encoder:
 
     def _forget(self) -> None:
         self._keys = np.empty(0, dtype=np.uint64)
-        self._starts = np.empty(0, dtype=np.int64)
-        self._counts = np.empty(0, dtype=np.int64)
+        self._starts = np.empty(0, dtype=np.int32)
+        self._counts = np.empty(0, dtype=np.int32)
         self._pool = _NO_IDS
 
     def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
@@ -140,8 +140,8 @@ class Encoder:
         keys = np.concatenate([self._keys, keys])
         order = np.argsort(keys, kind="stable")
         self._keys = keys[order]
-        self._starts = np.concatenate([self._starts, starts])[order]
-        self._counts = np.concatenate([self._counts, counts])[order]
+        self._starts = np.concatenate([self._starts, starts.astype(np.int32)])[order]
+        self._counts = np.concatenate([self._counts, counts.astype(np.int32)])[order]
 
     def _find(self, keys: np.ndarray) -> np.ndarray:
         at = np.searchsorted(self._keys, keys)
@@ -171,7 +171,7 @@ class Encoder:
             spans = zip(starts[chosen].tolist(), ends[chosen].tolist(), strict=True)
             self._learn(keys[new], [raw[a:b].decode() for a, b in spans])
         at = self._find(keys)[which] if len(keys) else np.empty(0, dtype=np.int64)
-        counts = self._counts[at]
+        counts = self._counts[at].astype(np.int64)
         ends_of_ids = np.cumsum(counts)
         total = int(ends_of_ids[-1]) if len(ends_of_ids) else 0
         shift = np.repeat(self._starts[at] - (ends_of_ids - counts), counts)
