@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ergwire.llm.text_arrays import PrefixHash, TextSlice, letter_runs, lower_latin, text_slices
+from ergwire.llm.text_arrays import PrefixHash, TextSlice, letter_runs, lower_latin, release_memory, text_slices
 
 #: Lengths in bytes of the word beginnings that serve as features.
 BEGINNINGS = (4, 5, 6)
@@ -200,7 +200,11 @@ def train(
         return _feature_lists(texts.join(F.broadcast(ids), "doc_id"))
 
     toxic = of(_sample(known.where("toxic = 1"), toxic_rows))
-    return fit(toxic, of(_sample(documents.where(usable & F.col("doc_id").isNotNull()), unlabelled_rows)), prior)
+    unlabelled = of(_sample(documents.where(usable & F.col("doc_id").isNotNull()), unlabelled_rows))
+    model = fit(toxic, unlabelled, prior)
+    del toxic, unlabelled
+    release_memory()
+    return model
 
 
 def score(documents: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame:
