@@ -96,15 +96,15 @@ def _by_row(row: np.ndarray, value: np.ndarray, rows: int) -> list[bytes]:
 
 
 def _without_copies(texts: list[np.ndarray]) -> list[np.ndarray]:
-    """Keep one text of those that share any run of four of their smallest feature hashes.
+    """Keep one text of those that share any run of eight of their smallest feature hashes.
 
     A text that was copied many times would make its own words look toxic.
     """
     seen: set[bytes] = set()
     kept = []
     for one in texts:
-        marks = {one[k : k + 4].tobytes() for k in range(0, min(len(one), 64), 4)}
-        marks |= {one[k : k + 4].tobytes() for k in range(2, min(len(one), 64), 4)}
+        marks = {one[k : k + 8].tobytes() for k in range(0, min(len(one), 64), 8)}
+        marks |= {one[k : k + 8].tobytes() for k in range(4, min(len(one), 64), 8)}
         if not marks & seen:
             kept.append(one)
         seen |= marks
