@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ergwire.llm.text_arrays import release_memory
@@ -29,6 +29,15 @@ Finish = Callable[[bytes, dict[int, bytes]], pa.Table]
 BATCH_BYTES = 8 << 20
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Let the session hand rows to Python in batches of ``BATCH_BYTES``, or of one longer row.
+
+    Spark's default of 64 MB is held several times over, in the executor's
+    buffers and in the Python worker, for every running task.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Halve a batch until each part is small enough."""
     if batch.num_rows < 2 or batch.nbytes <= BATCH_BYTES:
@@ -48,6 +57,7 @@ def consult(frame: DataFrame, prepare: Prepare, answer: Answer, finish: Finish,
     remembered and its answers by range. The rows of ``frame`` must come in
     the same order when a lost task runs again, as those of a file do.
     """
+    small_batches(frame.sparkSession)
     partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = min(max(partitions * 4 - 1, 1).bit_length(), 20)
 

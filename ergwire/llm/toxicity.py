@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ergwire.llm.exchange import small_batches
 from ergwire.llm.text_arrays import PrefixHash, TextSlice, letter_runs, lower_latin, release_memory, text_slices
 
 #: Lengths in bytes of the word beginnings that serve as features.
@@ -190,6 +191,7 @@ def train(
     toxic and ``unlabelled_rows`` other documents serve for fitting. Without
     a toxic row every text scores low.
     """
+    small_batches(documents.sparkSession)
     usable = F.lit(True) if usable is None else usable
     known = labels.where(usable & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
     shares = known.agg(F.avg((F.col("toxic") == 1).cast("double")).alias("prior")).first()
@@ -212,6 +214,7 @@ def score(documents: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFr
 
     Null and empty texts get the score of a text without any known feature.
     """
+    small_batches(documents.sparkSession)
     columns = documents.select(*keep) if "text" in keep else documents.select(*keep, "text")
     text = columns.columns.index("text")
     schema = documents.select(*keep, F.lit(0.0).alias("score")).schema
