@@ -10,11 +10,13 @@ integers, so each range costs the same whatever its length.
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 
 SLICE_BYTES = 1 << 20
 #: Texts of a slice, so that their numbers fit in 16 bits.
@@ -81,12 +83,30 @@ def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets
 
 
+_kept: dict[str, tuple[int, Any]] = {}
+
+
+def _stage() -> int:
+    task = TaskContext.get()
+    return -1 if task is None else task.stageId()
+
+
+def kept_for_stage(name: str, make: Callable[[str], Any]) -> Any:
+    """``make(name)``, kept by each Python worker until it works for a stage that does not ask for it."""
+    value = _kept[name][1] if name in _kept else make(name)
+    _kept[name] = (_stage(), value)
+    return value
+
+
 def release_memory() -> None:
-    """Give freed memory back to the system.
+    """Drop what was kept for other stages and give freed memory back to the system.
 
     Python workers outlive their tasks, and without this an idle one would
     keep the memory of the largest batch it has seen.
     """
+    stage = _stage()
+    for name in [name for name, (used_by, _) in _kept.items() if used_by != stage]:
+        del _kept[name]
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim is not None:

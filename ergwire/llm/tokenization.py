@@ -17,12 +17,11 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-from ergwire.llm.text_arrays import PrefixHash, TextSlice, text_slices
+from ergwire.llm.text_arrays import PrefixHash, TextSlice, kept_for_stage, text_slices
 
 #: One Python worker remembers the ids of at most this many distinct pieces.
 MEMORY = 1_500_000
@@ -191,7 +190,6 @@ class Encoder:
                 yield part.first + row, ids[offsets[row] : offsets[row + 1]]
 
 
-@lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
-    """The encoder of one file, kept by the Python worker."""
-    return Encoder(path)
+    """The encoder of one file, kept by the Python worker until it works for another stage."""
+    return kept_for_stage(path, Encoder)
