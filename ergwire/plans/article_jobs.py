@@ -252,7 +252,8 @@ def entity_report(spark, base_dir, query: str = ENTITY_QUERY):
 
 
 def dashboard_report(spark, base_dir):
-    page = reports.dashboard(typed(spark, base_dir), export_dir=new_work_dir(spark, "dashboard-csv"))
+    stored = stored_articles(spark, base_dir).withColumn("stored", F.struct(*schemas.ARTICLE_COLUMNS))
+    page = reports.dashboard(ao.typed_articles(stored), export_dir=new_work_dir(spark, "dashboard-csv"))
     return page.rows
 
 

@@ -195,6 +195,11 @@ def conform_articles(spark, base_dir):
 
 
 def fetch_urls(spark, base_dir):
-    """Fetch every catalog feed URL once; failures are rows with a 'request: ' error."""
+    """Fetch every catalog feed URL once; failures are rows with a 'request: ' error.
+
+    The responses are written and read back, so using the result does not fetch again.
+    """
     catalog = feeds(spark, base_dir).select(F.col("feed_url").alias("url"))
-    return fetch.fetch_urls(catalog)
+    landed = new_work_dir(spark, "responses")
+    fetch.fetch_urls(catalog).write.parquet(landed)
+    return spark.read.parquet(landed)

@@ -60,6 +60,8 @@ def dashboard(
     ``sources=None`` means the five default sources and ``[]`` all of
     them; ``topics`` empty or None keeps every title; missing dates
     default to the table's date bounds. ``start`` after ``end`` raises.
+    The CSV holds the columns of ``articles``, or the fields of its struct
+    column ``stored`` where it has one, so that values leave as they are stored.
     """
     if start is not None and end is not None and start > end:
         raise ValueError(f"start {start} is after end {end}")
@@ -80,7 +82,7 @@ def dashboard(
     )
     csv_path = None
     if export_dir is not None:
-        csv_path = sinks.write_csv(filtered.select(*[c for c in filtered.columns]), export_dir)
+        csv_path = sinks.write_csv(filtered.select("stored.*") if "stored" in filtered.columns else filtered, export_dir)
     return Dashboard(
         rows=rows,
         kpis=ao.kpis(filtered),

@@ -4,7 +4,7 @@ Extraction is a chain of native regular-expression rewrites, evaluated
 per row inside the scan's tasks:
 
 1. drop comments, and script and style elements with their contents;
-2. take the first ``<article>``; without one, take ``<body>`` (or the
+2. take the first ``<article>`` (to the end of the page if never closed); without one, take ``<body>`` (or the
    whole page) minus its nav, header and footer elements;
 3. block tags become line breaks and all other tags go;
 4. decode the common named entities and numeric references, ``&amp;``
@@ -22,7 +22,7 @@ from ergwire.functions.text import WHITE_SPACE_RUN, bind
 RAW_BODY_CHARS = 5000
 
 _DROP = r"(?is)<!--.*?-->|<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>"
-_ARTICLE = r"(?is)<article\b[^>]*>(.*?)</article\s*>"
+_ARTICLE = r"(?is)<article\b[^>]*>(.*?)(?:</article\s*>|\z)"
 _HAS_ARTICLE = r"(?is)<article\b[^>]*>"
 _BODY = r"(?is)<body\b[^>]*>(.*?)(?:</body\s*>|$)"
 _HAS_BODY = r"(?is)<body\b[^>]*>"
@@ -42,13 +42,17 @@ def _decode_numeric(text: Column, pattern: str, radix: int) -> Column:
     codes = F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 1))
 
     def step(acc, code):
-        point = F.conv(code, radix, 16)
+        digits = F.regexp_replace(code, "^0+(?=.)", "")
+        digits = F.when(F.length(digits) <= 7, digits)
+        point = F.conv(digits, radix, 16)
         char = F.when(
-            F.conv(code, radix, 10).cast("long") <= F.lit(0x10FFFF),
+            F.conv(digits, radix, 10).cast("long") <= F.lit(0x10FFFF),
             F.decode(F.unhex(F.lpad(point, 8, "0")), "UTF-32"),
         )
-        ref = F.concat(F.lit("&#x" if radix == 16 else "&#"), code, F.lit(";"))
-        return F.when(char.isNull(), acc).otherwise(F.replace(acc, ref, char))
+        decoded = acc
+        for mark in ("&#x", "&#X") if radix == 16 else ("&#",):
+            decoded = F.replace(decoded, F.concat(F.lit(mark), code, F.lit(";")), char)
+        return F.when(char.isNull(), acc).otherwise(decoded)
 
     return F.aggregate(codes, text, step)
 
@@ -57,8 +61,8 @@ def decode_entities(text: Column) -> Column:
     out = text
     for ref, char in NAMED_ENTITIES:
         out = F.replace(out, F.lit(ref), F.lit(char))
-    out = _decode_numeric(out, r"&#([0-9]{1,7});", 10)
-    out = _decode_numeric(out, r"&#[xX]([0-9a-fA-F]{1,6});", 16)
+    out = _decode_numeric(out, r"&#([0-9]+);", 10)
+    out = _decode_numeric(out, r"&#[xX]([0-9a-fA-F]+);", 16)
     return F.replace(out, F.lit("&amp;"), F.lit("&"))
 
 
@@ -98,10 +102,10 @@ def body_fallback(pages: DataFrame) -> DataFrame:
     choice is a single ``groupBy(url)`` whose min/max over structs is
     computed map-side first, so a URL fetched many times is reduced in
     each task before the shuffle; raw HTML is cut to 5,000 characters
-    before it enters the aggregation.
+    before it enters the aggregation. Copies of a fetch landed twice do not
+    change a minimum or maximum.
     """
-    distinct = pages.dropDuplicates(["fetch_id"])
-    rows = distinct.select(
+    rows = pages.select(
         "url",
         F.col("attempt"),
         F.col("fetched_at"),
@@ -144,10 +148,9 @@ def body_origin_counts(bodies: DataFrame) -> DataFrame:
 
 def first_attempt_text(pages: DataFrame) -> DataFrame:
     """Per URL, the extracted text of its first attempt-1 fetch if that fetch succeeded, else ''."""
-    first = (
-        pages.where(F.col("attempt") == 1)
-        .groupBy("url")
-        .agg(F.min(F.struct("fetched_at", "fetch_id", "status_code", "html")).alias("f"))
+    ok = _good_status(F.col("status_code")) & F.col("html").isNotNull()
+    texts = pages.where(F.col("attempt") == 1).select(
+        "url", "fetched_at", "fetch_id", F.when(ok, main_text(F.col("html"))).otherwise(F.lit("")).alias("body")
     )
-    ok = _good_status(F.col("f.status_code")) & F.col("f.html").isNotNull()
-    return first.select("url", F.when(ok, main_text(F.col("f.html"))).otherwise(F.lit("")).alias("body"))
+    first = texts.groupBy("url").agg(F.min(F.struct("fetched_at", "fetch_id", "body")).alias("f"))
+    return first.select("url", "f.body")
