@@ -92,12 +92,12 @@ def consult(frame: DataFrame, prepare: Prepare, answer: Answer, finish: Finish,
     return replies.groupBy("batch").applyInArrow(gather, schema)
 
 
-def _marked(frame: DataFrame, ids: DataFrame) -> DataFrame:
-    """Add ``_marked``: false for rows whose doc_id is surely not in ``ids``.
+def _marked(frame: DataFrame, ids: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """Add ``_marked``: false for rows whose ``by`` columns are surely not in ``ids``.
 
     The marks are a table of 2**25 bits, 4 MB whatever the size of the data.
     """
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 25))
+    slot = F.pmod(F.xxhash64(*by), F.lit(1 << 25))
     bits = F.broadcast(
         ids.groupBy(F.floor(slot / 32_768).alias("_page")).agg(F.bitmap_construct_agg(slot % 32_768).alias("_bits"))
     )
@@ -109,14 +109,15 @@ def _marked(frame: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
-def among(frame: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``frame`` whose doc_id is in ``ids``, without shuffling most other rows."""
-    return _marked(frame, ids).where("_marked").drop("_marked").join(ids.select("doc_id").distinct(), "doc_id", "left_semi")
+def among(frame: DataFrame, ids: DataFrame, *by: str) -> DataFrame:
+    """Rows of ``frame`` whose ``by`` columns (doc_id) are in ``ids``, without shuffling most other rows."""
+    by = by or ("doc_id",)
+    return _marked(frame, ids, by).where("_marked").drop("_marked").join(ids.select(*by).distinct(), [*by], "left_semi")
 
 
 def without(frame: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``frame`` whose doc_id is not in ``ids``, without shuffling most of them."""
-    rows = _marked(frame, ids)
+    rows = _marked(frame, ids, ("doc_id",))
     unsure = rows.where("_marked").join(ids.select("doc_id").distinct(), "doc_id", "left_anti")
     return rows.where(~F.col("_marked")).unionByName(unsure).drop("_marked")
 

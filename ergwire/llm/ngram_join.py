@@ -13,6 +13,8 @@ sizes. Small and large sets are joined in different ways:
 
 First a count over the whole table sets aside documents too few of whose
 n-grams occur anywhere else, and exact copies are joined by a key of the set.
+One document then stands for all its copies, and every link counts for as many
+documents as there are copies at its other end.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from math import comb, floor
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ergwire.llm.components import components
@@ -93,11 +95,17 @@ def _choices(n: int, k: int) -> np.ndarray:
     return np.array(list(combinations(range(n), k)), dtype=np.int64).reshape(-1, k)
 
 
-def subset_keys(elements: np.ndarray, similarity: float) -> Iterator[tuple[bool, np.ndarray]]:
+def subset_keys(elements: np.ndarray, similarity: float) -> Iterator[tuple[int, int, np.ndarray]]:
     """Keys of the subsets that a small set shares with every set it is linked to.
 
-    Comes by size of the partner, with whether this set is the smaller one of
-    the two. Two larger sets with an equal key need not be linked.
+    Comes by size of the partner and of the subset, with the side of this set
+    (-1 if it is the smaller one of the two, 0 if they are equally large, 1 if
+    it is the larger one) and a factor. Two larger sets with an equal key need
+    not be linked.
+
+    Partners with more common elements than needed share several subsets. The
+    factors make up for that: summed over all keys that a partner shares, they
+    give 1, by the principle of inclusion and exclusion.
     """
     n, limit = len(elements), largest_small_set(similarity)
     values = mix(elements)
@@ -105,8 +113,10 @@ def subset_keys(elements: np.ndarray, similarity: float) -> Iterator[tuple[bool,
         low, high = min(n, other), max(n, other)
         if low <= limit:
             common = needed_overlap(low, high, similarity)
-            sums = values[_choices(n, common)].sum(axis=1, dtype=np.uint64)
-            yield n == low, np.unique(mix(sums + np.uint64((low << 20) + high)))
+            for chosen in range(common, low + 1):
+                sums = values[_choices(n, chosen)].sum(axis=1, dtype=np.uint64)
+                factor = (-1) ** (chosen - common) * comb(chosen - 1, common - 1)
+                yield int(np.sign(n - other)), factor, mix(sums + np.uint64((chosen << 40) + (low << 20) + high))
 
 
 def document_sets(documents: DataFrame, size: int) -> DataFrame:
@@ -152,7 +162,7 @@ def _sample(share: float):
 
 
 def _rare_lists(sets: DataFrame, similarity: float) -> DataFrame:
-    """key and doc_id: the inverted lists of each set's rarest elements.
+    """key and set_key: the inverted lists of each set's rarest elements.
 
     A set may lack ``n - smallest partner`` of its elements in a partner, so
     one more than that has to hold a common one. Sets of which more elements
@@ -160,40 +170,41 @@ def _rare_lists(sets: DataFrame, similarity: float) -> DataFrame:
     """
 
     def as_bytes(ids: np.ndarray, counts: list[np.ndarray]) -> pa.Table:
-        return pa.table([pa.array(ids), pa.array([one.tobytes() for one in counts], pa.binary())], names=["doc_id", "counts"])
+        return pa.table([pa.array(ids), pa.array([one.tobytes() for one in counts], pa.binary())], names=["set_key", "counts"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, docs = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+            keys, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
             rows = zip(*[batch.column(k).to_pylist() for k in range(3)], strict=True)
-            for doc_id, raw, times in rows:
+            for set_key, raw, times in rows:
                 elements, times = mix(_elements(raw)), np.frombuffer(times, np.uint16)
                 spare = len(elements) - _smallest_partner(len(elements), similarity)
                 if (times < 2).sum() <= spare:
                     rarest = np.lexsort((elements, times))[: spare + 1]
                     keys.append(elements[rarest[times[rarest] > 1]])
-                    docs.append(np.full(len(keys[-1]), doc_id))
+                    owners.append(np.full(len(keys[-1]), set_key))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(docs))], names=["key", "doc_id"]
+                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(owners))], names=["key", "set_key"]
             )
 
-    rows = sets.select("doc_id", "shingles")
-    counts = occurrences(rows, _sample(1), as_bytes, "doc_id long, counts binary")
-    return rows.join(counts, "doc_id").select("doc_id", "shingles", "counts").mapInArrow(choose, "key long, doc_id long")
+    rows = sets.select("set_key", "shingles")
+    counts = occurrences(rows, _sample(1), as_bytes, "set_key long, counts binary")
+    return rows.join(counts, "set_key").select("set_key", "shingles", "counts").mapInArrow(choose, "key long, set_key long")
 
 
-def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
-    """Ids of the sets of which enough elements, in a sample by hash, occur in other sets."""
+def _candidates(sets: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """Classes of which enough n-grams, in a sample by hash, occur in other documents."""
 
     def count(ids: np.ndarray, counts: list[np.ndarray]) -> pa.Table:
         alone = [int((one < 2).sum()) for one in counts]
-        return pa.table([pa.array(ids), pa.array(alone, pa.int64())], names=["doc_id", "alone"])
+        return pa.table([pa.array(ids), pa.array(alone, pa.int64())], names=["set_key", "alone"])
 
-    alone = occurrences(sets.select("doc_id", "shingles"), _sample(_SHARE_OF_SAMPLE), count, "doc_id long, alone long")
+    rows = sets.select("set_key", "shingles")
+    alone = occurrences(rows, _sample(_SHARE_OF_SAMPLE), count, "set_key long, alone long").distinct()
     t = _thousandths(similarity)
-    return sets.select("doc_id", "n_shingles").join(alone, "doc_id").where(
+    return classes.join(alone, "set_key").where(
         F.col("alone") * 1000 <= F.col("n_shingles") * (1000 - t)
-    ).select("doc_id")
+    ).select(*classes.columns)
 
 
 def common_elements(sets: list[np.ndarray]) -> np.ndarray:
@@ -245,92 +256,143 @@ def _forest(linked: np.ndarray) -> np.ndarray:
 
 
 def _scan_groups(sets: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
-    """Links between large sets of the same group (node, root).
+    """Links between large sets of the same group (set_key, doc_id, least, n_links).
 
-    Groups larger than a block are dealt out as pairs of blocks, so no task
-    holds a whole group. Each task returns as many links as connect its sets.
+    ``groups`` has the root, set_key, doc_id and copies of each set. Groups
+    larger than a block are dealt out as pairs of blocks, so no task holds a
+    whole group. Each task returns as many links as connect its sets, and for
+    each set the number of documents it is linked to. Links within a block are
+    counted where the block is paired with itself.
     """
     t = _thousandths(similarity)
 
     def scan(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
-        ids = table["doc_id"].to_numpy()
+        ids, copies, block = [table[name].to_numpy() for name in ("doc_id", "copies", "_block")]
         elements = [_elements(raw) for raw in table["shingles"].to_pylist()]
         sizes = np.array([len(one) for one in elements])
         common = common_elements(elements).astype(np.int64)
         linked = common * (1000 + t) >= t * (sizes[:, None] + sizes)
+        np.fill_diagonal(linked, False)
         root = _forest(linked)
-        own = root != np.arange(len(root))
-        return pa.table([pa.array(ids[own]), pa.array(ids[root[own]])], names=["doc_id", "least"])
+        if table["low"][0] == table["high"][0]:
+            number = np.array([copies[row].sum() for row in linked])
+        else:
+            number = np.array([copies[row & (block != own)].sum() for row, own in zip(linked, block, strict=True)])
+        some = (root != np.arange(len(root))) | (number > 0)
+        return pa.table(
+            [table["set_key"].filter(pa.array(some)), pa.array(ids[some]), pa.array(ids[root[some]]), pa.array(number[some])],
+            names=["set_key", "doc_id", "least", "n_links"],
+        )
 
     sizes = groups.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("_blocks"))
-    members = among(sets, groups.select(F.col("node").alias("doc_id"))).join(
-        groups.join(sizes, "root").withColumnRenamed("node", "doc_id"), "doc_id"
-    )
-    block = F.pmod(F.xxhash64("doc_id"), F.col("_blocks"))
+    members = among(sets.select("set_key", "shingles"), groups, "set_key").join(groups.join(sizes, "root"), "set_key")
+    block = F.pmod(F.xxhash64("set_key"), F.col("_blocks"))
     dealt = members.withColumn("_block", block).withColumn(
         "_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
     )
     pair = [F.least("_block", "_other").alias("low"), F.greatest("_block", "_other").alias("high")]
-    return dealt.select("root", *pair, "doc_id", "shingles").groupBy("root", "low", "high").applyInArrow(
-        scan, "doc_id long, least long"
-    )
+    return dealt.select("root", *pair, "_block", "set_key", "doc_id", "copies", "shingles").groupBy(
+        "root", "low", "high"
+    ).applyInArrow(scan, "set_key long, doc_id long, least long, n_links long")
 
 
 def _subset_links(sets: DataFrame, similarity: float) -> DataFrame:
-    """Links between sets of which at least one is small."""
-    limit = largest_small_set(similarity)
-    t = _thousandths(similarity)
+    """Links between sets of which at least one is small (set_key, doc_id, least, n_links).
+
+    ``sets`` has the set_key, doc_id, copies and shingles of each set.
+    """
 
     def enumerate_subsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, docs, low = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, bool)]
-            for doc_id, raw in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                for smaller, found in subset_keys(_elements(raw), similarity):
+            keys, rows, sides, factors = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [], []
+            for row, raw in enumerate(batch.column(3).to_pylist()):
+                for side, factor, found in subset_keys(_elements(raw), similarity):
                     keys.append(found)
-                    docs.append(np.full(len(found), doc_id))
-                    low.append(np.full(len(found), smaller))
+                    rows.append(np.full(len(found), row))
+                    sides += [side] * len(found)
+                    factors += [factor] * len(found)
+            owners = pa.array(np.concatenate(rows))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(docs)), pa.array(np.concatenate(low))],
-                names=["key", "doc_id", "smaller"],
+                [pa.array(np.concatenate(keys).view(np.int64)), *[batch.column(k).take(owners) for k in range(3)],
+                 pa.array(sides, pa.int32()), pa.array(factors, pa.int64())],
+                names=["key", "set_key", "doc_id", "copies", "side", "factor"],
             )
 
-    small = sets.where((F.col("n_shingles") > 0) & (F.col("n_shingles") * t <= limit * 1000))
-    lists = small.select("doc_id", "shingles").mapInArrow(enumerate_subsets, "key long, doc_id long, smaller boolean")
-    return _with_least(lists, F.col("smaller"))
+    lists = sets.select("set_key", "doc_id", "copies", "shingles").mapInArrow(
+        enumerate_subsets, "key long, set_key long, doc_id long, copies long, side int, factor long"
+    )
+    leads = F.col("side") <= 0
+    shared = lists.groupBy("key").agg(
+        F.min(F.when(leads, F.col("doc_id"))).alias("least"), F.count(F.lit(1)).alias("_n"),
+        F.sum(F.when(leads, F.col("copies")).otherwise(0)).alias("_leading"), F.sum("copies").alias("_all"),
+    ).where("_n > 1 AND least IS NOT NULL").drop("_n")
+    partners = (
+        F.when(F.col("side") < 0, F.col("_all") - F.col("_leading"))
+        .when(F.col("side") > 0, F.col("_leading")).otherwise(F.col("_all") - F.col("copies"))
+    )
+    # A key of which all sets are the smaller ones links nothing.
+    return lists.join(shared, "key").where((F.col("side") == 0) | (F.col("_all") > F.col("_leading"))).groupBy(
+        "set_key", "doc_id", "least"
+    ).agg(F.sum(F.col("factor") * partners).alias("n_links"))
 
 
-def _with_least(lists: DataFrame, leads: Column) -> DataFrame:
-    """Links between each entry of a list and the smallest leading document of the list."""
-    least = lists.groupBy("key").agg(F.min(F.when(leads, F.col("doc_id"))).alias("least"), F.count(F.lit(1)).alias("_n"))
-    shared = least.where("_n > 1 AND least IS NOT NULL").select("key", "least")
-    return lists.join(shared, "key").where("doc_id != least").select("doc_id", "least").distinct()
+def _meeting(lists: DataFrame) -> DataFrame:
+    """Links between each entry of a list and the smallest set_key of the list."""
+    least = lists.groupBy("key").agg(F.min("set_key").alias("least"), F.count(F.lit(1)).alias("_n"))
+    shared = least.where("_n > 1").select("key", "least")
+    return lists.join(shared, "key").where("set_key != least").select("set_key", "least").distinct()
 
 
 def link_similar(documents: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
     """Groups of documents that are connected by similar n-gram sets.
 
-    Returns doc_id, n_shingles (different n-grams of ``size`` words) and
-    component_id, the smallest doc_id that can be reached over links, for each
-    row. Documents without words are linked with nothing. Rows without a
-    doc_id are linked with nothing and keep a null component_id; rows that
-    share a doc_id are one node. Letters A-Z count as lower case.
+    Returns for each row
+
+    * doc_id and n_shingles, the number of different n-grams of ``size`` words,
+    * component_id, the smallest doc_id that can be reached over links,
+    * same_set_id, the smallest doc_id with exactly the same n-grams,
+    * n_links, the number of other documents whose n-gram sets are similar
+      enough to that of the row, copies included.
+
+    Documents without words are linked with nothing. Rows without a doc_id are
+    linked with nothing and keep a null component_id. Rows that share a doc_id
+    are one node; if their n-grams differ, n_links counts them as different
+    documents. Letters A-Z count as lower case.
     """
     sets = stored(document_sets(documents, size), "ngram-sets")
     filled = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    first = filled.groupBy("set_key").agg(F.min("doc_id").alias("least"))
-    copies = filled.select("doc_id", "set_key").join(first, "set_key").where("doc_id != least").select("doc_id", "least")
-    originals = first.select(F.col("least").alias("doc_id"))
-    large = filled.where(F.col("n_shingles") > largest_small_set(similarity))
+    classes = stored(
+        filled.select("set_key", "n_shingles", "doc_id").distinct().groupBy("set_key", "n_shingles")
+        .agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies")),
+        "set-classes",
+    )
+    limit = largest_small_set(similarity)
+    large = filled.where(F.col("n_shingles") > limit)
+    candidates = stored(_candidates(large, classes, similarity), "similar-classes")
     chosen = stored(
-        among(large, _candidates(large, similarity).join(originals, "doc_id", "left_semi")).dropDuplicates(["doc_id"]),
-        "similar-sets",
+        among(large, candidates, "doc_id", "set_key").dropDuplicates(["doc_id", "set_key"]), "similar-sets"
+    )
+    groups = components(_meeting(_rare_lists(chosen, similarity))).withColumnRenamed("node", "set_key")
+    large_links = _scan_groups(chosen, groups.join(candidates.drop("n_shingles"), "set_key"), similarity)
+    small = filled.where(F.col("n_shingles") * _thousandths(similarity) <= limit * 1000).drop("n_shingles").join(
+        classes, ["doc_id", "set_key"]
+    ).dropDuplicates(["doc_id", "set_key"])
+    links = stored(large_links.unionAll(_subset_links(small, similarity)), "similar-links")
+
+    first = classes.select("set_key", F.col("doc_id").alias("same_set_id"), "copies")
+    copies = filled.select("doc_id", "set_key").join(first, "set_key").where("doc_id != same_set_id")
+    found = components(copies.select("doc_id", "same_set_id").unionAll(links.select("doc_id", "least")))
+    numbers = first.join(links.groupBy("set_key").agg(F.sum("n_links").alias("_others")), "set_key", "left").select(
+        "set_key", "same_set_id", (F.col("copies") - 1 + F.coalesce("_others", F.lit(0))).alias("n_links")
     )
-    meeting = _with_least(_rare_lists(chosen, similarity), F.lit(True))
-    links = _scan_groups(chosen, components(meeting), similarity)
-    small = _subset_links(filled.join(originals, "doc_id", "left_semi"), similarity)
-    found = components(copies.unionAll(links).unionAll(small))
+    has_id = F.col("doc_id").isNotNull()
     return (
-        sets.select("doc_id", "n_shingles").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
+        sets.select("doc_id", "n_shingles", "set_key").join(numbers, "set_key", "left")
+        .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select(
+            "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"),
+            F.when(has_id, F.coalesce("same_set_id", "doc_id")).alias("same_set_id"),
+            F.when(has_id, F.coalesce("n_links", F.lit(0))).otherwise(0).alias("n_links"),
+        )
     )

@@ -67,8 +67,32 @@ def test_linked_groups_equal_brute_force(documents, texts, size, similarity):
     for _ in range(len(texts)):
         for a, b in links:
             root[a] = root[b] = min(root[a], root[b])
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.link_similar(documents, size, similarity).collect()}
-    assert found == {k: (len(sets[k]), root[k]) for k in range(len(texts))}
+    rows = ngram_join.link_similar(documents, size, similarity).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {k: (len(sets[k]), root[k]) for k in range(len(texts))}
+    number = Counter(end for link in links for end in link)
+    assert {r.doc_id: r.n_links for r in rows} == {k: number[k] for k in range(len(texts))}
+    same = {k: sets.index(one) if one else k for k, one in enumerate(sets)}
+    assert {r.doc_id: r.same_set_id for r in rows} == same
+
+
+def test_links_are_counted_once_over_blocks_and_subsets(spark, monkeypatch):
+    # Made-up texts: sets of 8 to 28 words that differ in a few words, some of them twice.
+    monkeypatch.setattr(ngram_join, "BLOCK", 7)
+    draw, texts = random.Random(3), []
+    for size in range(8, 29):
+        for _ in range(4):
+            words = [f"w{k}" for k in range(size)]
+            words[draw.randrange(size)] = f"x{draw.randrange(3)}"
+            texts += [" ".join(words)] * draw.randint(1, 2)
+    sets = [set(text.split()) for text in texts]
+    frame = spark.createDataFrame([*enumerate(texts), (0, texts[0]), (None, texts[0])], "doc_id long, text string")
+    for similarity in (0.6, 0.8):
+        number = [
+            sum(10 * len(a & b) >= round(10 * similarity) * len(a | b) for b in sets) - 1 for a in sets
+        ]
+        rows = ngram_join.link_similar(frame, 1, similarity).collect()
+        assert len(rows) == len(texts) + 2
+        assert {r.doc_id: r.n_links for r in rows} == {**dict(enumerate(number)), None: 0}
 
 
 def test_repeats_equal_brute_force(documents, texts):
