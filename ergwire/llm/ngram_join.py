@@ -152,11 +152,16 @@ def _elements(raw: bytes) -> np.ndarray:
 
 
 def _sample(share: float):
-    """A function that takes the given share of each set's elements, smallest first, as keys."""
+    """A function that takes the elements below a bound as keys, about the given share of each set.
+
+    The bound is the same for all sets, so a common element of two sets is in
+    both samples or in neither.
+    """
+    bound = np.uint64(round(share * (1 << 48)))
 
     def take(batch: pa.RecordBatch) -> list[np.ndarray]:
         sets = [_elements(raw) for raw in batch.column(1).to_pylist()]
-        return [mix(elements[: int(np.ceil(share * len(elements)))]) for elements in sets]
+        return [mix(elements[: np.searchsorted(elements, bound)]) for elements in sets]
 
     return take
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ergwire.llm import chat, fingerprints, mixing, ngram_join, packing, suffix_dedup, token_files
 from ergwire.llm.exchange import among, without
+from ergwire.llm.text_arrays import text_slices
 from ergwire.llm.tokenization import default_file, encoder
 from ergwire.session import new_work_dir
 
@@ -95,6 +96,15 @@ def test_links_are_counted_once_over_blocks_and_subsets(spark, monkeypatch):
         assert {r.doc_id: r.n_links for r in rows} == {**dict(enumerate(number)), None: 0}
 
 
+def test_a_text_within_a_longer_one_is_linked_wherever_the_rest_hashes_to(spark):
+    words = [f"word{k}" for k in range(20)]
+    part = next(text_slices(pa.array(words)))
+    words = [words[k] for k in np.argsort(ngram_join.ngram_sets(part, 1)[0])]
+    rows = [(1, " ".join(words)), (2, " ".join(words[3:]))]
+    found = ngram_join.link_similar(spark.createDataFrame(rows, "doc_id long, text string"), 1, 0.85).collect()
+    assert [(r.component_id, r.n_links) for r in found] == [(1, 1)] * 2
+
+
 def test_repeats_equal_brute_force(documents, texts):
     length, raw = 60, [(text or "").encode() for text in texts]
     counts = Counter(one[k : k + length] for one in raw for k in range(len(one) - length + 1))
