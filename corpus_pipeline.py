@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ergwire.llm import mixing, ngram_join, packing, suffix_dedup, toxicity
-from ergwire.llm.exchange import without
+from ergwire.llm.exchange import among, without
 from ergwire.llm.numbering import stored
 from ergwire.llm.tokenization import default_file
 from ergwire.session import use_utc
@@ -26,10 +26,32 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
     return toxicity.score(docs, model, docs.columns).where("score < 0.5").select(*docs.columns)
 
 
+def _with_row_ids(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a number of each row, and keep one of the rows with equal doc_id and text.
+
+    It is the doc_id, or a number above all of them for rows without a doc_id
+    and for further texts under the same doc_id.
+    """
+    docs = docs.withColumn("_row", F.col("doc_id").cast("long"))
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs
+    above = (docs.agg(F.max("_row")).first()[0] or 0) + 1
+    others = among(docs, repeated).unionByName(docs.where("doc_id IS NULL")).dropDuplicates(["doc_id", "text"])
+    others = stored(others.withColumn("_row", F.monotonically_increasing_id() + above), "repeated-rows")
+    first = others.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("_row").alias("_row"))
+    others = others.join(first.select("_row", F.lit(True).alias("_first")), "_row", "left").withColumn(
+        "_row", F.when(F.col("_first"), F.col("doc_id").cast("long")).otherwise(F.col("_row"))
+    ).drop("_first")
+    return without(docs, repeated).where("doc_id IS NOT NULL").unionByName(others)
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = ngram_join.link_similar(docs, size=5, similarity=0.8)
-    return without(docs, stored(groups.where("component_id != doc_id").select("doc_id"), "near-copies"))
+    """Keep one document of each group of near copies, the one with the smallest id."""
+    rows = _with_row_ids(docs)
+    groups = ngram_join.link_similar(rows.select(F.col("_row").alias("doc_id"), "text"), size=5, similarity=0.8)
+    copies = stored(groups.where("component_id != doc_id").select(F.col("doc_id").alias("_row")), "near-copies")
+    return without(rows, copies, "_row").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

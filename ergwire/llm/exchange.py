@@ -115,10 +115,11 @@ def among(frame: DataFrame, ids: DataFrame, *by: str) -> DataFrame:
     return _marked(frame, ids, by).where("_marked").drop("_marked").join(ids.select(*by).distinct(), [*by], "left_semi")
 
 
-def without(frame: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``frame`` whose doc_id is not in ``ids``, without shuffling most of them."""
-    rows = _marked(frame, ids, ("doc_id",))
-    unsure = rows.where("_marked").join(ids.select("doc_id").distinct(), "doc_id", "left_anti")
+def without(frame: DataFrame, ids: DataFrame, *by: str) -> DataFrame:
+    """Rows of ``frame`` whose ``by`` columns (doc_id) are not in ``ids``, without shuffling most of them."""
+    by = by or ("doc_id",)
+    rows = _marked(frame, ids, by)
+    unsure = rows.where("_marked").join(ids.select(*by).distinct(), [*by], "left_anti")
     return rows.where(~F.col("_marked")).unionByName(unsure).drop("_marked")
 
 

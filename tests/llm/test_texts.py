@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 
+import corpus_pipeline
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -105,6 +106,18 @@ def test_a_text_within_a_longer_one_is_linked_wherever_the_rest_hashes_to(spark)
     assert [(r.component_id, r.n_links) for r in found] == [(1, 1)] * 2
 
 
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    # Made-up texts: "a" and "b" with a near copy each, "c" alone.
+    text = {name: " ".join(f"{name}{k}" for k in range(80)) for name in "abc"}
+    near = {name: one + " end" for name, one in text.items()}
+    rows = [(7, text["a"]), (7, text["a"]), (9, near["a"]), (None, text["a"]), (None, text["b"]), (None, text["b"]),
+            (None, near["b"]), (3, text["c"]), (3, text["c"]), (4, "alone"), (5, None)]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    group = Counter((r.text or "-")[0] for r in kept)
+    assert group == {"a": 2, "b": 1, "c": 1, "-": 1}
+    assert [r.doc_id for r in kept if r.text in (text["a"], near["a"])] == [7]
+
+
 def test_repeats_equal_brute_force(documents, texts):
     length, raw = 60, [(text or "").encode() for text in texts]
     counts = Counter(one[k : k + length] for one in raw for k in range(len(one) - length + 1))
