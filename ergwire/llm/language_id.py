@@ -70,7 +70,7 @@ class LanguageModel:
             shares = np.maximum(shares, 1e-8)
         order = np.argsort(-shares, axis=1, kind="stable")
         best, best_value, number = None, None, None
-        for size in range(1, min(len(self.names), 4) + 1):
+        for size in range(1, len(self.names) + 1):
             chosen = np.zeros_like(shares)
             np.put_along_axis(chosen, order[:, :size], np.take_along_axis(shares, order[:, :size], 1), 1)
             chosen /= chosen.sum(axis=1, keepdims=True)

@@ -36,6 +36,17 @@ def test_languages_of_plain_and_mixed_texts(spark):
     assert [found[k].lang_pred for k in (3, 4, 5)] == ["und"] * 3
 
 
+def test_a_text_in_six_languages_keeps_all_of_them(spark):
+    # Made-up languages, each with letters of its own.
+    draw, letters = random.Random(4), ["abcd", "efgh", "ijkl", "mnop", "qrst", "uvwx"]
+    text = lambda own, n: " ".join("".join(draw.choice(own) for _ in range(5)) for _ in range(n))
+    rows = [(k, text(letters[k % 6], 200), f"l{k % 6}") for k in range(60)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    mixed = spark.createDataFrame([(1, " ".join(text(own, 100) for own in letters))], "doc_id long, text string")
+    found = language_id.identify(mixed, language_id.train(known), ["doc_id"]).first()
+    assert sorted(found.languages) == [f"l{k}" for k in range(6)] and found.score < 0.2
+
+
 def test_neighbours_equal_brute_force(spark):
     data = np.random.default_rng(1).standard_normal((600, 16))
     data[50:90] = data[50]
