@@ -69,18 +69,18 @@ def _nearest(distance: np.ndarray, ids: np.ndarray, query: np.ndarray, k: int) -
 def search(vectors: DataFrame, queries: DataFrame, k: int = 10, seed: int = 11) -> DataFrame:
     """The k nearest other vectors of each query by Euclidean distance.
 
-    Both frames have vec_id and embedding; all vectors have one length. Returns query_id, rank from 1,
-    vec_id and score, the distance in double precision. A vector is never its
+    Both frames have vec_id and embedding. Vectors of another length than most
+    are left out. Returns query_id, rank from 1, vec_id and score, the distance in double precision. A vector is never its
     own neighbour; copies of it under other ids are. Ties go to the smaller
     vec_id. With fewer than k candidates, all of them are returned.
     """
     spark = vectors.sparkSession
     rows = usable(vectors)
-    one = rows.first()
+    common = rows.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
     empty = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    if one is None:
+    if common is None:
         return empty
-    size = len(one["embedding"])
+    size = common["size"]
     rows = rows.where(F.size("embedding") == size)
     # The centre only has to be near the data: a bounded sample will do.
     sample = np.array([r["embedding"] for r in rows.orderBy(F.xxhash64("vec_id")).limit(2_000).collect()])

@@ -47,6 +47,13 @@ def test_a_text_in_six_languages_keeps_all_of_them(spark):
     assert sorted(found.languages) == [f"l{k}" for k in range(6)] and found.score < 0.2
 
 
+def test_one_vector_of_another_length_does_not_hide_the_rest(spark):
+    rows = [(0, [1.0, 2.0])] + [(k, [float(k), 1.0, 0.0]) for k in range(1, 9)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    found = vectors.search(frame, frame.where("vec_id < 2"), k=3).collect()
+    assert [(r.query_id, r.vec_id) for r in sorted(found)] == [(1, 2), (1, 3), (1, 4)]
+
+
 def test_neighbours_equal_brute_force(spark):
     data = np.random.default_rng(1).standard_normal((600, 16))
     data[50:90] = data[50]
