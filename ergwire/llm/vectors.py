@@ -17,7 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Queries that are sent to all tasks at once.
+from ergwire.llm.exchange import packed, small_batches, unpacked
+from ergwire.llm.numbering import stored
+
+#: Queries that a task compares with its vectors at once.
 QUERY_BLOCK = 4_096
 #: Rows whose distances to a block of queries are estimated together.
 _ROWS = 2_048
@@ -86,76 +89,100 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10, seed: int = 11)
     sample = np.array([r["embedding"] for r in rows.orderBy(F.xxhash64("vec_id")).limit(2_000).collect()])
     centre, rotation = sample.mean(axis=0), _rotation(size, seed)
     asked = usable(queries).where(F.size("embedding") == size)
-    found = [
-        rows.mapInArrow(_searcher(spark.sparkContext.broadcast((ids, block, centre, rotation)), k),
-                        "query_id long, vec_id long, score double")
-        for ids, block in _blocks(asked, size)
-    ]
-    if not found:
-        return empty
-    every = found[0]
-    for more in found[1:]:
-        every = every.unionAll(more)
+    small_batches(spark)
+    # Each task reads one part of the vectors and one part of the blocks, so neither passes through the driver.
+    pairs = rows.mapInArrow(_packer(size), "vectors binary").hint("shuffle_replicate_nl").crossJoin(_blocks(asked, size))
+    shared = spark.sparkContext.broadcast((centre, rotation))
+    every = pairs.mapInArrow(_searcher(shared, k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return every.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"
     )
 
 
-def _blocks(queries: DataFrame, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Blocks of queries; the driver holds one partition at a time."""
-    ids, block = [], []
-    for row in queries.toLocalIterator():
-        ids.append(row["vec_id"]), block.append(row["embedding"])
-        if len(ids) == QUERY_BLOCK:
-            yield np.array(ids), np.array(block).reshape(-1, size)
-            ids, block = [], []
-    if ids:
-        yield np.array(ids), np.array(block).reshape(-1, size)
+def _packer(size: int):
+    """A function that makes one row of each batch of vectors."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, vectors = _arrays(batch, size)
+            yield pa.RecordBatch.from_arrays([pa.array([packed(ids, vectors)], pa.binary())], names=["vectors"])
+
+    return pack
+
+
+def _blocks(queries: DataFrame, size: int) -> DataFrame:
+    """Blocks of about ``QUERY_BLOCK`` queries, one row each, in the shared work folder."""
+
+    def pack(table: pa.Table) -> pa.Table:
+        body = packed(*_arrays(table.combine_chunks().to_batches()[0], size))
+        return pa.table([table["block"].slice(0, 1), pa.array([body], pa.binary())], names=["block", "queries"])
+
+    number = max(1, -(-queries.count() // QUERY_BLOCK))
+    dealt = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(number)).cast("long"))
+    return stored(dealt.groupBy("block").applyInArrow(pack, "block long, queries binary"), "query-blocks")
+
+
+class _Nearest:
+    """The nearest rows seen so far for each query of a block."""
+
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, centre: np.ndarray, rotation: np.ndarray, k: int):
+        self.query_ids, self.queries, self.centre, self.rotation, self.k = query_ids, queries, centre, rotation, k
+        away = queries - centre
+        self.query_length = np.sqrt((away**2).sum(axis=1))
+        self.turned = (away @ rotation.T / np.maximum(self.query_length, 1e-300)[:, None]).astype(np.float32)
+        self.best_q, self.best_id, self.best_d = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        self.limit = np.full(len(queries), np.inf)
+
+    def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        size, k, query_length = vectors.shape[1], self.k, self.query_length
+        codes, length, fit = encode(vectors, self.centre, self.rotation)
+        signs = (np.unpackbits(codes, axis=1, count=size).astype(np.float32) * 2 - 1) / np.sqrt(size)
+        fit = np.maximum(fit, 1e-9)
+        cosine = (self.turned @ signs.T) / fit
+        doubt = CERTAINTY * np.sqrt(np.maximum(1 - fit**2, 0) / fit**2 / max(size - 1, 1))
+        scale = 2 * query_length[:, None] * length
+        middle = query_length[:, None] ** 2 + length**2 - scale * cosine
+        low = middle - scale * doubt - 1e-6 * (scale + 1)
+        other = ids != self.query_ids[:, None]
+        if len(ids) > k:
+            high = np.where(other, middle + scale * doubt, np.inf)
+            self.limit = np.minimum(self.limit, np.partition(high, k - 1, axis=1)[:, k - 1] + 1e-6)
+        query, row = np.nonzero(other & (low <= self.limit[:, None]))
+        exact = np.empty(len(query))
+        for at in range(0, len(query), 100_000):
+            part = slice(at, at + 100_000)
+            exact[part] = np.sqrt(((vectors[row[part]] - self.queries[query[part]]) ** 2).sum(axis=1))
+        best_q, best_id = np.append(self.best_q, query), np.append(self.best_id, ids[row])
+        best_d = np.append(self.best_d, exact)
+        keep = _nearest(best_d, best_id, best_q, k)
+        self.best_q, self.best_id, self.best_d = best_q[keep], best_id[keep], best_d[keep]
+        full = np.flatnonzero(np.bincount(self.best_q, minlength=len(self.queries)) == k)
+        worst = np.full(len(self.queries), -np.inf)
+        np.maximum.at(worst, self.best_q, self.best_d)
+        self.limit[full] = np.minimum(self.limit[full], worst[full] ** 2 * (1 + 1e-9))
 
 
 def _searcher(shared, k: int):
-    """A function that finds the k nearest rows of its partition for each query of a block."""
+    """A function that finds the k nearest rows of its partition for each query of its blocks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, queries, centre, rotation = shared.value
-        size = queries.shape[1]
-        away = queries - centre
-        query_length = np.sqrt((away**2).sum(axis=1))
-        turned = (away @ rotation.T / np.maximum(query_length, 1e-300)[:, None]).astype(np.float32)
-        best_q, best_id, best_d = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-        limit = np.full(len(queries), np.inf)
+        centre, rotation = shared.value
+        found: dict[int, _Nearest] = {}
         for batch in batches:
-            all_ids, all_vectors = _arrays(batch, size)
-            for first in range(0, len(all_ids), _ROWS):
-                ids, vectors = all_ids[first : first + _ROWS], all_vectors[first : first + _ROWS]
-                codes, length, fit = encode(vectors, centre, rotation)
-                signs = (np.unpackbits(codes, axis=1, count=size).astype(np.float32) * 2 - 1) / np.sqrt(size)
-                fit = np.maximum(fit, 1e-9)
-                cosine = (turned @ signs.T) / fit
-                doubt = CERTAINTY * np.sqrt(np.maximum(1 - fit**2, 0) / fit**2 / max(size - 1, 1))
-                scale = 2 * query_length[:, None] * length
-                middle = query_length[:, None] ** 2 + length**2 - scale * cosine
-                low = middle - scale * doubt - 1e-6 * (scale + 1)
-                other = ids != query_ids[:, None]
-                if len(ids) > k:
-                    high = np.where(other, middle + scale * doubt, np.inf)
-                    limit = np.minimum(limit, np.partition(high, k - 1, axis=1)[:, k - 1] + 1e-6)
-                query, row = np.nonzero(other & (low <= limit[:, None]))
-                exact = np.empty(len(query))
-                for at in range(0, len(query), 100_000):
-                    part = slice(at, at + 100_000)
-                    exact[part] = np.sqrt(((vectors[row[part]] - queries[query[part]]) ** 2).sum(axis=1))
-                best_q, best_id = np.append(best_q, query), np.append(best_id, ids[row])
-                best_d = np.append(best_d, exact)
-                keep = _nearest(best_d, best_id, best_q, k)
-                best_q, best_id, best_d = best_q[keep], best_id[keep], best_d[keep]
-                full = np.flatnonzero(np.bincount(best_q, minlength=len(queries)) == k)
-                worst = np.full(len(queries), -np.inf)
-                np.maximum.at(worst, best_q, best_d)
-                limit[full] = np.minimum(limit[full], worst[full] ** 2 * (1 + 1e-9))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(query_ids[best_q]), pa.array(best_id), pa.array(best_d)], names=["query_id", "vec_id", "score"]
-        )
+            for row in range(batch.num_rows):
+                body, block, queries = [column[row].as_py() for column in batch.columns]
+                if block not in found:
+                    query_ids, values = unpacked(queries, np.int64, np.float64)
+                    found[block] = _Nearest(query_ids, values.reshape(-1, len(centre)), centre, rotation, k)
+                ids, vectors = unpacked(body, np.int64, np.float64)
+                vectors = vectors.reshape(-1, len(centre))
+                for first in range(0, len(ids), _ROWS):
+                    found[block].add(ids[first : first + _ROWS], vectors[first : first + _ROWS])
+        for near in found.values():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(near.query_ids[near.best_q]), pa.array(near.best_id), pa.array(near.best_d)],
+                names=["query_id", "vec_id", "score"],
+            )
 
     return run

@@ -54,12 +54,15 @@ def test_one_vector_of_another_length_does_not_hide_the_rest(spark):
     assert [(r.query_id, r.vec_id) for r in sorted(found)] == [(1, 2), (1, 3), (1, 4)]
 
 
-def test_neighbours_equal_brute_force(spark):
+def test_neighbours_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "QUERY_BLOCK", 5)
     data = np.random.default_rng(1).standard_normal((600, 16))
     data[50:90] = data[50]
     rows = [(k, one.tolist()) for k, one in enumerate(data)]
     rows += [(600, None), (601, [0.0] * 16), (602, [float("nan")] * 16), (603, [None] * 16)]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    # Queries must not pass through the driver.
+    monkeypatch.setattr(type(frame), "toLocalIterator", None)
     found = {}
     for row in sorted(vectors.search(frame, frame.where("vec_id % 50 = 0")).collect()):
         found.setdefault(row.query_id, []).append(row.vec_id)
