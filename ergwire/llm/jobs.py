@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ergwire.llm import language_id, mixing, ngram_join, packing, suffix_dedup, token_files, toxicity, vectors
+from ergwire.llm import (
+    language_id, mixing, ngram_join, packing, suffix_dedup, token_files, toxicity, vector_codes, vectors, whitening
+)
+from ergwire.llm.numbering import stored
 from ergwire.llm.tokenization import default_file
 from ergwire.session import new_work_dir, use_utc
 from ergwire.sources.tables import table_path
@@ -73,3 +76,24 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pack the tokens of all documents into sequences of 2048."""
     return packing.pack(_table(spark, base_dir, "documents"), default_file("byte_bpe_50k.json"))
+
+
+def vector_codebook_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Four-byte codes of all vectors, with their errors added up by label."""
+    codes, books = vector_codes.compress(_table(spark, base_dir, "embeddings"))
+    codes = stored(codes, "vector-codes")
+    by_label = codes.groupBy(F.col("label").alias("same_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("same_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256")
+    )
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first eight whitened components of all vectors.
+
+    ``deviation`` is null where it does not fit in a long; ``exact_deviation`` always holds it.
+    """
+    white = whitening.whiten(_table(spark, base_dir, "embeddings"))
+    return white.withColumn("exact_deviation", F.col("deviation")).withColumn(
+        "deviation", F.col("deviation").try_cast("long")
+    )
