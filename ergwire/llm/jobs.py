@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ergwire.llm import (
-    language_id, mixing, ngram_join, packing, suffix_dedup, token_files, toxicity, vector_codes, vectors, whitening
+    language_id, mixing, ngram_join, packing, phrase_dedup, suffix_dedup, token_files, toxicity, vector_codes, vectors,
+    whitening,
 )
 from ergwire.llm.numbering import stored
 from ergwire.llm.tokenization import default_file
@@ -97,3 +98,9 @@ def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     return white.withColumn("exact_deviation", F.col("deviation")).withColumn(
         "deviation", F.col("deviation").try_cast("long")
     )
+
+
+def remove_repeated_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without passages of 13 words that an earlier one holds too."""
+    documents = _table(spark, base_dir, "documents").select("doc_id", "text")
+    return phrase_dedup.remove_repeated_passages(documents, length=13, with_text=False)
