@@ -1,16 +1,16 @@
 """Remove passages that an earlier document holds too.
 
-Any two documents that share a passage of ``length`` words have suffixes, from
-some word on, that begin with the same ``length`` words. A suffix tree of all
-texts would show them as the nodes at that depth, but it would not fit in one
-place. So the suffixes are split by prefixes of variable length: one word where
-few suffixes begin with it, and more words where many do. All suffixes with the
-same prefix form a subtree, which one task builds from their sorted words, and
-the deep nodes of the subtree name the first document that holds each passage.
-
-Most passages occur once and need no tree. They are left out beforehand: every
-passage has an anchor, the few words in it with the smallest hash, and equal
-passages have equal anchors, so only passages around repeated anchors remain.
+A suffix tree of all texts would show every passage that two of them share as a
+node at its depth, but it would not fit in one place. So the tree is built in
+parts. Of all suffixes only those count that begin at an anchor, the few words
+of a passage with the smallest hash: equal passages have equal anchors at the
+same place, so every shared passage shows at one of them. These suffixes are
+split by prefixes of variable length, the anchor alone where few suffixes begin
+with it, and more words where many do. All suffixes with the same prefix, and the
+words just before them, form a subtree, which one task builds by sorting. Its
+deep nodes name the first document that holds each passage.
+
+Most passages occur once and need no tree. Counting anchors leaves them out.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from ergwire.llm.text_arrays import PrefixHash, TextSlice, flat_bytes, mix, word
 ANCHOR = 5
 #: Prefixes are counted in this many classes for each length.
 _CLASSES = 1 << 12
+_CLASS_SHIFT = np.uint64(52)
 #: A prefix class with a larger share of a group's fair size gets longer prefixes.
 _LARGEST_SHARE = 0.25
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -82,24 +83,38 @@ class Passages:
         self.row = np.repeat(np.arange(len(count)), count)
 
 
-def _anchor_runs(passages: Passages, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each anchor, and how many consecutive passages it stands for."""
-    size = min(ANCHOR, -(-length // 2))
-    if not len(passages.first):
+def _word_hashes(passages: Passages) -> np.ndarray:
+    return PrefixHash(passages.part.data).ranges(passages.starts, passages.ends)
+
+
+def _anchors(word: np.ndarray, first: np.ndarray, length: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and place of the anchor, ``size`` words long, of each passage that begins at the words ``first``."""
+    if not len(first):
         return np.empty(0, np.uint64), np.empty(0, np.int64)
-    word = PrefixHash(passages.part.data).ranges(passages.starts, passages.ends)
     grams = np.zeros(len(word) - size + 1, np.uint64)
     for k in range(size):
         grams = grams * _STEP + word[k : k + len(grams)]
-    grams = mix(grams)
+    grams = mix(grams + np.uint64(size))
     low = np.uint64((1 << len(grams).bit_length()) - 1)
     keys = (grams & ~low) | np.arange(len(grams), dtype=np.uint64)
     least = keys[: len(word) - length + 1].copy()
     for k in range(1, length - size + 1):
         np.minimum(least, keys[k : k + len(least)], out=least)
-    at = (least[passages.first] & low).astype(np.int64)
-    fresh = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (passages.row[1:] != passages.row[:-1])))
-    return grams[at[fresh]], np.diff(np.append(fresh, len(at)))
+    at = (least[first] & low).astype(np.int64)
+    return grams[at], at
+
+
+def _anchor_sizes(length: int) -> list[int]:
+    """Words of an anchor and of the longer prefixes that take its place where it is frequent."""
+    size = min(ANCHOR, -(-length // 2))
+    return sorted({size, (size + length) // 2, length})
+
+
+def _run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Positions where a value of any column differs from the one before it."""
+    if not len(columns[0]):
+        return np.empty(0, np.int64)
+    return np.flatnonzero(np.append(True, np.any([column[1:] != column[:-1] for column in columns], axis=0)))
 
 
 def _bits_by_row(flags: np.ndarray, rows: np.ndarray) -> pa.Array:
@@ -122,7 +137,7 @@ def _flags(column: pa.Array, rows: np.ndarray) -> np.ndarray:
 def _ranges(parts: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """Part number, begin and end of each run of equal numbers in ascending order."""
     if len(parts):
-        first = np.flatnonzero(np.append(True, parts[1:] != parts[:-1]))
+        first = _run_starts(parts)
         yield from zip(parts[first].tolist(), first.tolist(), [*first[1:].tolist(), len(parts)], strict=True)
 
 
@@ -140,8 +155,11 @@ def _candidates(rows: DataFrame, length: int) -> DataFrame:
     schema = rows.select("*").schema.add("candidates", "binary")
 
     def prepare(batch: pa.RecordBatch, bits: int) -> tuple[dict[int, bytes], bytes]:
-        anchors, runs = _anchor_runs(Passages(batch.column("text"), length), length)
-        known, place, times = np.unique(anchors >> np.uint64(32 - bits), return_inverse=True, return_counts=True)
+        passages = Passages(batch.column("text"), length)
+        names, at = _anchors(_word_hashes(passages), passages.first, length, _anchor_sizes(length)[0])
+        first = _run_starts(at, passages.row)
+        runs = np.diff(np.append(first, len(at)))
+        known, place, times = np.unique(names[first] >> np.uint64(32 - bits), return_inverse=True, return_counts=True)
         questions = {
             part: _squeezed(_by_digit(np.diff(known[a:b].astype(np.uint32), prepend=np.uint32(0))))
             for part, a, b in _ranges((known >> np.uint64(32)).astype(np.int64))
@@ -170,62 +188,58 @@ def _candidates(rows: DataFrame, length: int) -> DataFrame:
 
 
 class _Prefixes:
-    """Assigns suffixes to groups by prefixes that are longer where many suffixes begin alike."""
+    """Assigns passages to groups by the prefix of the suffix that begins at their anchor."""
 
     def __init__(self, length: int, crowded: np.ndarray | None = None, bits: int = 1):
-        self.lengths = [*(k for k in (1, 2, 3, 5, 8) if k < length), length]
+        self.length, self.sizes = length, _anchor_sizes(length)
         #: For each prefix length, the classes that need a longer prefix.
         self.crowded, self.bits = crowded, bits
 
-    def _hashes(self, word: np.ndarray, first: np.ndarray) -> Iterator[np.ndarray]:
-        whole = np.zeros(len(first), np.uint64)
-        for k in range(self.lengths[-1]):
-            whole = whole * _STEP + word[first + k]
-            if k + 1 in self.lengths:
-                yield mix(whole + np.uint64(k))
-
     def counts(self, word: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Number of suffixes in each class of prefixes, for each prefix length."""
+        """Number of passages in each class of prefixes, for each prefix length."""
         return np.stack([
-            np.bincount((one >> np.uint64(52)).astype(np.int64), minlength=_CLASSES) for one in self._hashes(word, first)
+            np.bincount((_anchors(word, first, self.length, size)[0] >> _CLASS_SHIFT).astype(np.int64), minlength=_CLASSES)
+            for size in self.sizes
         ])
 
-    def groups(self, word: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Group of each suffix, and a hash of all of its words."""
-        chosen, open_ = np.zeros(len(first), np.uint64), np.ones(len(first), bool)
-        for level, one in enumerate(self._hashes(word, first)):
-            fits = open_ & ~self.crowded[level][(one >> np.uint64(52)).astype(np.int64)]
-            chosen[fits] = one[fits]
-            open_ &= ~fits
-        chosen[open_] = one[open_]
-        return (chosen >> np.uint64(64 - self.bits)).astype(np.int64), one
+    def groups(self, word: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Group of each passage, the place of its prefix, and a hash of all of its words."""
+        chosen, place = np.zeros(len(first), np.uint64), np.zeros(len(first), np.int64)
+        open_ = np.ones(len(first), bool)
+        for level, size in enumerate(self.sizes):
+            names, at = _anchors(word, first, self.length, size)
+            fits = open_ & ~self.crowded[level][(names >> _CLASS_SHIFT).astype(np.int64)] if size < self.length else open_
+            chosen[fits], place[fits] = names[fits], at[fits]
+            open_ = open_ & ~fits
+        return (chosen >> np.uint64(64 - self.bits)).astype(np.int64), place, names
 
 
 def _split_prefixes(rows: DataFrame, length: int, group_size: int) -> _Prefixes:
-    """Choose prefixes so that groups have about ``group_size`` suffixes."""
+    """Choose prefixes so that groups have about ``group_size`` passages."""
     plain = _Prefixes(length)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(plain.lengths), _CLASSES), np.int64)
+        total = np.zeros((len(plain.sizes), _CLASSES), np.int64)
         for batch in batches:
             passages = Passages(batch.column("text"), length)
             chosen = passages.first[_flags(batch.column("candidates"), passages.rows)]
             if len(chosen):
-                word = PrefixHash(passages.part.data).ranges(passages.starts, passages.ends)
-                total += plain.counts(word, chosen)
+                total += plain.counts(_word_hashes(passages), chosen)
         level, which = np.nonzero(total)
         yield pa.RecordBatch.from_arrays(
             [pa.array(level.astype(np.int32)), pa.array(which.astype(np.int32)), pa.array(total[level, which])],
             names=["level", "class", "n"],
         )
 
-    counts = np.zeros((len(plain.lengths), _CLASSES), np.int64)
+    counts = np.zeros((len(plain.sizes), _CLASSES), np.int64)
     # At most 4096 numbers for each prefix length, whatever the size of the table.
     found = rows.select("text", "candidates").where("candidates IS NOT NULL").mapInArrow(count, "level int, class int, n long")
     for row in found.groupBy("level", "class").agg(F.sum("n").alias("n")).collect():
         counts[row["level"], row["class"]] = row["n"]
     bits = max(1, int(-(-counts[0].sum() // group_size) - 1).bit_length())
-    return _Prefixes(length, counts > group_size * _LARGEST_SHARE, min(bits, 24))
+    # In a large corpus every class holds many groups, so only one well above the others is crowded.
+    limit = max(group_size * _LARGEST_SHARE, 4 * counts[0].sum() / _CLASSES)
+    return _Prefixes(length, counts > limit, min(bits, 24))
 
 
 def _spelled(passages: Passages, first: np.ndarray, length: int) -> tuple[np.ndarray, pa.Array]:
@@ -246,12 +260,40 @@ def _spelled(passages: Passages, first: np.ndarray, length: int) -> tuple[np.nda
     return codes, coded.dictionary
 
 
-def _question(suffixes: np.ndarray, known: pa.Array, earliest: np.ndarray) -> bytes:
-    """Suffixes as rows of word codes, the words they use, and the first document of each."""
-    used, codes = np.unique(suffixes, return_inverse=True)
+def _steps(sizes: np.ndarray) -> np.ndarray:
+    """0, 1, ... for each size in turn."""
+    return np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def _different(
+    start: np.ndarray, sizes: np.ndarray, codes: np.ndarray, names: tuple[np.ndarray, np.ndarray], ids: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of each stretch among the different ones, one place of each of these, and its smallest id.
+
+    ``names`` are numbers that equal stretches share. The different ones are in their order.
+    """
+    order = np.lexsort((sizes, names[1], names[0]))
+    line, width = start[order], sizes[order]
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = (names[0][order][1:] != names[0][order][:-1]) | (names[1][order][1:] != names[1][order][:-1]) | (width[1:] != width[:-1])
+    # Equal numbers may be chance, so the words decide.
+    again = np.flatnonzero(~fresh)
+    step = _steps(width[again])
+    wrong = codes[np.repeat(line[again], width[again]) + step] != codes[np.repeat(line[again - 1], width[again]) + step]
+    fresh[np.repeat(again, width[again])[wrong]] = True
+    lead = np.flatnonzero(fresh)
+    which = np.empty(len(order), np.int64)
+    which[order] = np.cumsum(fresh) - 1
+    return which, order[lead], np.minimum.reduceat(ids[order], lead)
+
+
+def _question(first: np.ndarray, sizes: np.ndarray, codes: np.ndarray, known: pa.Array, earliest: np.ndarray) -> bytes:
+    """Stretches of text as word codes, the words they use, and the first document of each."""
+    used, spelled = np.unique(codes[np.repeat(first, sizes) + _steps(sizes)], return_inverse=True)
     text, offsets = flat_bytes(known.take(pa.array(used)))
-    codes = codes.reshape(suffixes.shape).T.astype(np.uint32)
-    return _squeezed(_by_digit(codes), earliest, np.diff(offsets), text[offsets[0] : offsets[-1]])
+    return _squeezed(
+        sizes.astype(np.uint16), _by_digit(spelled), earliest, _by_digit(np.diff(offsets)), text[offsets[0] : offsets[-1]]
+    )
 
 
 def earlier_elsewhere(suffixes: np.ndarray, documents: np.ndarray) -> np.ndarray:
@@ -272,18 +314,20 @@ def earlier_elsewhere(suffixes: np.ndarray, documents: np.ndarray) -> np.ndarray
 
 
 def _answer(questions: list[bytes], length: int) -> list[bytes]:
-    """Build the subtree of one group of suffixes."""
-    suffixes, documents, sizes, known = [], [], [], []
+    """Build the subtree of one group from the passages of its stretches of text."""
+    suffixes, documents, counts, known = [], [], [], []
     for body in questions:
-        codes, earliest, widths, text = _unsqueezed(body, np.uint8, np.int64, np.int64, np.uint8)
-        suffixes.append(_from_digits(codes).reshape(length, -1).T)
-        documents.append(earliest)
-        sizes.append(len(widths))
-        offsets = np.append(0, np.cumsum(widths))
-        known.append(pa.Array.from_buffers(pa.large_binary(), len(widths), [None, pa.py_buffer(offsets), pa.py_buffer(text)]))
+        sizes, spelled, earliest, widths, text = _unsqueezed(body, np.uint16, np.uint8, np.int64, np.uint8, np.uint8)
+        sizes, offsets = sizes.astype(np.int64), np.append(0, np.cumsum(_from_digits(widths), dtype=np.int64))
+        passages = sizes - length + 1
+        first = np.repeat(np.cumsum(sizes) - sizes, passages) + _steps(passages)
+        suffixes.append(_from_digits(spelled)[first[:, None] + np.arange(length)])
+        documents.append(np.repeat(earliest, passages))
+        counts.append(len(offsets) - 1)
+        known.append(pa.Array.from_buffers(pa.large_binary(), counts[-1], [None, pa.py_buffer(offsets), pa.py_buffer(text)]))
     common = pa.concat_arrays(known).dictionary_encode().indices.to_numpy().astype(np.uint32)
-    begin = np.cumsum(sizes) - sizes
-    every = np.concatenate([common[at + codes] for at, codes in zip(begin.tolist(), suffixes, strict=True)])
+    begin = np.cumsum(counts) - counts
+    every = np.concatenate([common[at + part] for at, part in zip(begin.tolist(), suffixes, strict=True)])
     earlier = earlier_elsewhere(every, np.concatenate(documents))
     ends = np.cumsum([len(part) for part in documents]).tolist()
     return [np.packbits(earlier[end - len(part) : end]).tobytes() for end, part in zip(ends, documents, strict=True)]
@@ -322,7 +366,7 @@ def remove_repeated_passages(
     Other columns stay, and n_words, n_removed and kept_sha256 are added or
     replaced. The text is what is left, with one space between words, and a null
     text stays null; ``with_text=False`` leaves the column out. ``group_size`` is
-    how many suffixes are sorted together.
+    about how many passages are sorted together.
     """
     if length < 2:
         raise ValueError("a passage has at least two words")
@@ -340,42 +384,40 @@ def remove_repeated_passages(
     def prepare(batch: pa.RecordBatch, bits: int) -> tuple[dict[int, bytes], bytes]:
         passages = Passages(batch.column("text"), length)
         chosen = np.flatnonzero(_flags(batch.column("candidates"), passages.rows))
-        questions, sizes = {}, []
-        place, later = np.empty(0, np.uint32), np.empty(0, bool)
+        questions, asked = {}, []
+        runs, which, later = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
         if len(chosen):
-            first, ids = passages.first[chosen], batch.column("id").to_numpy()[passages.row[chosen]]
-            word = PrefixHash(passages.part.data).ranges(passages.starts, passages.ends)
+            first, row = passages.first[chosen], passages.row[chosen]
             codes, known = _spelled(passages, first, length)
-            group, name = prefixes.groups(word, first)
-            order = np.lexsort((name, group))
-            # Suffixes with equal words are asked about once, for the first of their documents.
-            line, every = first[order], name[order]
-            fresh = every[1:] != every[:-1]
-            for k in range(length):
-                fresh |= codes[line[1:] + k] != codes[line[:-1] + k]
-            lead = np.flatnonzero(np.append(True, fresh))
-            earliest = np.minimum.reduceat(ids[order], lead)
-            which = np.empty(len(order), np.int64)
-            which[order] = np.repeat(np.arange(len(lead)), np.diff(np.append(lead, len(order))))
+            group, place, names = prefixes.groups(_word_hashes(passages), first)
+            # Consecutive passages with the same prefix travel as one stretch of text.
+            begin = _run_starts(place, group, row, first - np.arange(len(first)))
+            runs = np.diff(np.append(begin, len(first)))
+            start, group, ids = first[begin], group[begin], batch.column("id").to_numpy()[row[begin]]
+            which, lead, earliest = _different(
+                start, runs + length - 1, codes, (group, names[begin] ^ mix(names[begin + runs - 1])), ids
+            )
             later = ids > earliest[which]
-            place = which[~later]
-            for part, a, b in _ranges(group[order][lead]):
-                suffixes = codes[line[lead[a:b], None] + np.arange(length)]
-                questions[part] = _question(suffixes, known, earliest[a:b])
-                sizes.append(b - a)
-        memory = _squeezed(np.packbits(later), _by_digit(place), np.array(sizes, np.int64))
+            for part, a, b in _ranges(group[lead]):
+                some = lead[a:b]
+                questions[part] = _question(start[some], runs[some] + length - 1, codes, known, earliest[a:b])
+                asked.append(int(runs[some].sum()))
+        memory = _squeezed(runs.astype(np.uint16), _by_digit(which), later, np.array(asked, np.int64))
         return questions, packed(np.frombuffer(memory, np.uint8), np.frombuffer(_saved(batch), np.uint8))
 
     def finish(memory: bytes, answers: dict[int, bytes]) -> pa.Table:
         squeezed, saved = unpacked(memory, np.uint8, np.uint8)
-        later, place, sizes = _unsqueezed(squeezed.tobytes(), np.uint8, np.uint8, np.int64)
+        runs, which, later, asked = _unsqueezed(squeezed.tobytes(), np.uint16, np.uint8, bool, np.int64)
+        runs, which = runs.astype(np.int64), _from_digits(which).astype(np.int64)
         batch = _restored(saved)
         texts = batch["text"].combine_chunks()
         passages = Passages(texts, length)
         gone = _flags(batch["candidates"], passages.rows)
-        later = np.unpackbits(later, count=int(gone.sum())).astype(bool)
-        later[~later] = _replies(answers, sizes)[_from_digits(place)]
-        gone[gone] = later
+        if len(runs):
+            sizes = np.zeros(int(which.max()) + 1, np.int64)
+            sizes[which] = runs
+            reply = _replies(answers, asked)[np.repeat((np.cumsum(sizes) - sizes)[which], runs) + _steps(runs)]
+            gone[gone] = np.repeat(later, runs) | reply
         removed, data, offsets = _without_passages(passages, gone, length)
         left = [data[a:b].tobytes() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
         kept = pa.array(left, pa.binary(), mask=texts.is_null().to_numpy(zero_copy_only=False)).cast(pa.string())
