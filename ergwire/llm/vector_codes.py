@@ -67,32 +67,21 @@ def nearest_entries(
 
 
 def _search(parts: np.ndarray, to_pivots: np.ndarray, entries: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    bound = np.zeros((len(parts), len(entries)))
+    bound = np.zeros((len(entries), len(parts)))
     for pivot in range(between.shape[1]):
-        np.maximum(bound, np.abs(to_pivots[:, pivot, None] - between[:, pivot]), out=bound)
-    code = bound.argmin(axis=1)
+        np.maximum(bound, np.abs(between[:, pivot, None] - to_pivots[:, pivot]), out=bound)
+    code = bound.argmin(axis=0)
     best = _lengths(parts - entries[code])
-    bound[np.arange(len(parts)), code] = np.inf
-    # Only these entries may still be as near; most parts are left with a few of them.
-    row, entry = np.nonzero(bound <= (np.sqrt(best) * (1 + _ROUNDING) + _ROUNDING)[:, None])
-    order = np.lexsort((bound[row, entry], row))
-    row, entry = row[order], entry[order]
-    low = bound[row, entry]
-    turn = np.arange(len(row)) - np.searchsorted(row, row)
-    tried, width = 0, 1
-    while len(row):
-        now = turn < tried + width
-        at, which = row[now], entry[now]
-        distance = _lengths(parts[at] - entries[which])
-        order = np.lexsort((which, distance, at))
-        at, which, distance = at[order], which[order], distance[order]
-        lead = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
-        at, which, distance = at[lead], which[lead], distance[lead]
-        nearer = (distance < best[at]) | ((distance == best[at]) & (which < code[at]))
-        code[at[nearer]], best[at[nearer]] = which[nearer], distance[nearer]
-        open_ = ~now & (low <= np.sqrt(best[row]) * (1 + _ROUNDING) + _ROUNDING)
-        row, entry, low, turn = row[open_], entry[open_], low[open_], turn[open_]
-        tried, width = tried + width, width * 2
+    bound[code, np.arange(len(parts))] = np.inf
+    reach = np.sqrt(best) * (1 + _ROUNDING) + _ROUNDING
+    # Entries with low bounds come first, so that the reach shrinks early and rules out the others.
+    for entry in np.argsort(bound.min(axis=1), kind="stable").tolist():
+        some = np.flatnonzero(bound[entry] <= reach)
+        distance = _lengths(parts[some] - entries[entry])
+        nearer = (distance < best[some]) | ((distance == best[some]) & (entry < code[some]))
+        some, distance = some[nearer], distance[nearer]
+        code[some], best[some] = entry, distance
+        reach[some] = np.sqrt(distance) * (1 + _ROUNDING) + _ROUNDING
     return code, best
 
 
