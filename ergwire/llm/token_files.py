@@ -139,7 +139,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     rows = files.select(F.element_at(F.split("path", "/"), -1).alias("file"), "content").mapInArrow(
         decode, "file string, doc_id long, start long, n_tokens long, ids_crc32 long"
     )
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    # Files are in the order of their tasks, and of their numbers within a task; as text, 1000 would come before 999.
+    numbers = [F.regexp_extract("file", pattern, 1).cast("long") for pattern in (r"^part-(\d+)", r"-c(\d+)[^-]*$")]
+    before = Window.orderBy(*numbers, "file").rowsBetween(Window.unboundedPreceding, -1)
     totals = rows.groupBy("file").agg(F.sum("n_tokens").alias("_ids")).select(
         "file", F.coalesce(F.sum("_ids").over(before), F.lit(0)).alias("_before")
     )
