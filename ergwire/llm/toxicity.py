@@ -25,6 +25,8 @@ from ergwire.llm.text_arrays import PrefixHash, TextSlice, letter_runs, lower_la
 
 #: Lengths in bytes of the word beginnings that serve as features.
 BEGINNINGS = (4, 5, 6)
+#: Log-odds of a text when nothing is known about toxic ones.
+UNKNOWN = -7.0
 #: A feature serves if toxic texts hold it more often by this many standard errors.
 CLEARLY = 6.0
 _TABLE_BITS = 22
@@ -116,6 +118,8 @@ def _select_features(toxic: list[np.ndarray], unlabelled: list[np.ndarray], most
     """Hashes of the features that toxic texts hold clearly more often than unlabelled ones."""
     keys, counts = np.unique(np.concatenate([*toxic, np.empty(0, np.uint64)]), return_counts=True)
     keys, counts = keys[counts >= 3], counts[counts >= 3]
+    if not len(keys):
+        return keys
     others = np.zeros(len(keys))
     for one in unlabelled:
         at = np.searchsorted(keys, one)
@@ -152,8 +156,8 @@ def fit(
     keys = _select_features(toxic, unlabelled, features)
     positive, mixed = _matrix(toxic, keys), _matrix(unlabelled, keys)
     weights, bias = np.zeros(len(keys)), float(np.log(prior / (1 - prior)))
-    if not toxic or not unlabelled:
-        return ToxicityModel(keys, weights, bias)
+    if not len(keys) or not unlabelled:
+        return ToxicityModel(keys, weights, UNKNOWN)
     speed, slope = np.zeros(len(keys) + 1), np.zeros(len(keys) + 1)
 
     def gradient(rows: np.ndarray, outer: np.ndarray) -> np.ndarray:
@@ -188,8 +192,8 @@ def train(
     ``labels`` (doc_id, toxic) marks confirmed toxic texts with 1. The class
     prior is the share of toxic rows among all labelled ones. ``usable``, a
     condition on doc_id, holds rows out of training. At most ``toxic_rows``
-    toxic and ``unlabelled_rows`` other documents serve for fitting. Without
-    a toxic row every text scores low.
+    toxic and ``unlabelled_rows`` other documents serve for fitting. Where no
+    feature marks toxic texts, as with fewer than three of them, every text scores low.
     """
     small_batches(documents.sparkSession)
     usable = F.lit(True) if usable is None else usable
