@@ -1,287 +1,172 @@
 """Article enrichment: lexicon sentiment, gazetteer names, topic tags, relevance.
 
-All four are row-local. The reference lists they use are small and of
-fixed size, so they are compiled into literal maps and patterns (see
-:mod:`ergwire.functions.lookup`) and every article is scored by a narrow
-projection: no explode, no join, no shuffle, whatever the table size.
-Sentiment also has a join-based path for a lexicon too large to inline.
+The lists may have any length. Each text is cut into small keys, which are
+joined with the list, and only what the join finds is looked at closely. Spark
+sends a short list to every task, so texts are not shuffled, and joins a long
+one by key. What is found depends on the text alone, so it returns to the rows by
+the text's digest: rows need no unique id, and equal texts share one answer.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ergwire.functions import lookup
 from ergwire.functions import text as tx
 from ergwire.functions.entities import entities_json
 
 NEGATOR_FACTOR = -0.5
 COMPOUND_ALPHA = 15.0
 MENTION_LIMIT = 50
+#: Characters of a term that decide whether a text is searched for it.
+KEY_CHARS = 4
 
-# ---------------------------------------------------------------- sentiment
-
-
-class Lexicon:
-    """Word weights and modifier factors of a sentiment lexicon."""
-
-    def __init__(self, words: dict[str, float], modifiers: dict[str, float]):
-        self.words = words
-        self.modifiers = modifiers
-
-    @classmethod
-    def from_table(cls, lexicon: DataFrame) -> Lexicon:
-        rows = lookup.bounded_rows(lexicon.select(F.lower("term").alias("term"), "kind", "weight"))
-        words = {r.term: float(r.weight) for r in rows if r.kind == "word"}
-        mods = {}
-        for r in rows:
-            if r.kind == "intensifier":
-                mods[r.term] = float(r.weight)
-            elif r.kind == "negator":
-                mods[r.term] = NEGATOR_FACTOR
-        return cls(words, mods)
-
-
-def hit_values(toks: Column, lex: Lexicon) -> Column:
-    """Value of every lexicon hit in a token array, modified by the token before it."""
-    words = lookup.literal_map(lex.words, "double")
-    mods = lookup.literal_map(lex.modifiers, "double")
-
-    def values(tk):
-        prev = F.concat(F.array(F.lit(None).cast("string")), tk)
-        scored = F.zip_with(
-            tk,
-            prev,
-            lambda t, p: F.try_element_at(words, t)
-            * F.coalesce(F.when(p.isNotNull(), F.try_element_at(mods, p)), F.lit(1.0)),
-        )
-        return F.filter(scored, lambda v: v.isNotNull())
-
-    return tx.bind(toks, values)
-
-
-def _polarity_from(hits_sum: Column, hits_n: Column, body: Column) -> Column:
-    mean = F.least(F.greatest(hits_sum / hits_n, F.lit(-1.0)), F.lit(1.0))
-    return (
-        F.when(tx.is_blank(body), F.lit(None).cast("double"))
-        .when(hits_n == 0, F.lit(0.0))
-        .otherwise(mean)
-    )
+_KEY = "_text_key"
 
 
-def _compound_from(hits_sum: Column, hits_n: Column, body: Column) -> Column:
-    s = hits_sum
-    return F.when(tx.is_blank(body) | (hits_n == 0), F.lit(0.0)).otherwise(
-        s / F.sqrt(s * s + F.lit(COMPOUND_ALPHA))
-    )
+def _texts(rows: DataFrame, text: Column) -> DataFrame:
+    """Digest, a row number that tells repeated texts apart, and text of each row."""
+    return rows.select(F.md5(text).alias(_KEY), F.monotonically_increasing_id().alias("_row"), text.alias("_text"))
 
 
-def _sum(arr: Column) -> Column:
-    return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
+def _one_per_text(found: DataFrame) -> DataFrame:
+    """Equal texts have equal findings; keep one."""
+    values = [name for name in found.columns if name not in (_KEY, "_row")]
+    return found.groupBy(_KEY).agg(*[F.any_value(name).alias(name) for name in values])
 
 
-def polarity_expr(body: Column, lex: Lexicon) -> Column:
-    """Mean hit value clamped to [-1, 1]; 0.0 without hits; NULL for a blank body."""
-    return tx.bind(body, lambda b: tx.bind(hit_values(tx.tokens(b), lex), lambda h: _polarity_from(_sum(h), F.size(h), b)))
+def _returned(rows: DataFrame, text: Column, found: DataFrame) -> DataFrame:
+    return rows.withColumn(_KEY, F.md5(text)).join(found, _KEY, "left").drop(_KEY)
 
 
-def compound_expr(body: Column, lex: Lexicon) -> Column:
-    """s / sqrt(s*s + 15) of the hit sum s; 0.0 for no hit or a blank body."""
-    return tx.bind(body, lambda b: tx.bind(hit_values(tx.tokens(b), lex), lambda h: _compound_from(_sum(h), F.size(h), b)))
+# ---------------------------------------------------------------- sentiment
 
 
-def _hit_totals_by_join(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Per id: sum and number of hits, via an equi-join to the lexicon (any lexicon size)."""
-    pairs = rows.select(
-        "id",
-        F.explode(
-            F.zip_with(
-                F.col("_toks"),
-                F.concat(F.array(F.lit(None).cast("string")), F.col("_toks")),
-                lambda t, p: F.struct(t.alias("tok"), p.alias("prev")),
-            )
-        ).alias("pr"),
-    ).select("id", "pr.tok", "pr.prev")
-    lex = lexicon.select(F.lower("term").alias("term"), "kind", "weight")
-    words = lex.where(F.col("kind") == "word").select(F.col("term").alias("tok"), "weight")
-    mods = lex.where(F.col("kind").isin("intensifier", "negator")).select(
-        F.col("term").alias("prev"),
-        F.when(F.col("kind") == "negator", F.lit(NEGATOR_FACTOR)).otherwise(F.col("weight")).alias("factor"),
+def _hit_totals(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Sum and number of lexicon hits in each text; the token before a hit may modify it."""
+    tokens = tx.tokens(F.col("_text"))
+    pairs = tx.bind(
+        tokens,
+        lambda all_: F.zip_with(
+            all_, F.concat(F.array(F.lit(None).cast("string")), all_),
+            lambda token, before: F.struct(token.alias("token"), before.alias("before")),
+        ),
     )
-    hits = pairs.join(words, "tok").join(mods, "prev", "left")
-    return hits.groupBy("id").agg(
-        F.sum(F.col("weight") * F.coalesce(F.col("factor"), F.lit(1.0))).alias("_hsum"),
-        F.count(F.lit(1)).alias("_hn"),
+    listed = lexicon.select(F.lower("term").alias("term"), "kind", "weight")
+    words = listed.where("kind = 'word'").groupBy(F.col("term").alias("token")).agg(F.max("weight").alias("weight"))
+    factor = F.when(F.col("kind") == "negator", F.lit(NEGATOR_FACTOR)).otherwise(F.col("weight"))
+    modifiers = listed.where("kind IN ('intensifier', 'negator')").groupBy(F.col("term").alias("before")).agg(
+        F.max(factor).alias("factor")
     )
+    hits = texts.select(_KEY, "_row", F.explode(pairs).alias("pair")).select(_KEY, "_row", "pair.*").where(
+        "token IS NOT NULL"
+    ).join(words, "token").join(modifiers, "before", "left")
+    value = F.col("weight") * F.coalesce("factor", F.lit(1.0))
+    return _one_per_text(hits.groupBy(_KEY, "_row").agg(F.sum(value).alias("_sum"), F.count(F.lit(1)).alias("_hits")))
 
 
-def _score(stored: DataFrame, lexicon: DataFrame, which: str) -> DataFrame:
-    body = tx.article_body()
-    try:
-        lex = Lexicon.from_table(lexicon)
-    except lookup.ReferenceTooLarge:
-        rows = stored.select("id", body.alias("_body")).withColumn("_toks", tx.tokens(F.col("_body")))
-        totals = _hit_totals_by_join(rows, lexicon)
-        joined = rows.join(totals, "id", "left").fillna(0, subset=["_hn"]).fillna(0.0, subset=["_hsum"])
-        fn = _polarity_from if which == "polarity" else _compound_from
-        return joined.select("id", fn(F.col("_hsum"), F.col("_hn"), F.col("_body")).alias("score"))
-    fn = polarity_expr if which == "polarity" else compound_expr
-    return stored.select("id", fn(body, lex).alias("score"))
+def with_sentiment(rows: DataFrame, body: Column, lexicon: DataFrame) -> DataFrame:
+    """Add ``polarity`` and ``compound``, the two scores of a body.
+
+    Polarity is the mean value of all hits clamped to [-1, 1], 0.0 without hits
+    and NULL for a blank body. Compound is s / sqrt(s * s + 15) for their sum s,
+    and 0.0 without hits.
+    """
+    scored = _returned(rows, body, _hit_totals(_texts(rows, body), lexicon))
+    total = F.col("_sum")
+    mean = F.least(F.greatest(total / F.col("_hits"), F.lit(-1.0)), F.lit(1.0))
+    return scored.withColumns({
+        "polarity": F.when(~tx.is_blank(body), F.when(total.isNull(), F.lit(0.0)).otherwise(mean)),
+        "compound": F.coalesce(total / F.sqrt(total * total + F.lit(COMPOUND_ALPHA)), F.lit(0.0)),
+    }).drop("_sum", "_hits")
 
 
 def polarity_score(stored: DataFrame, lexicon: DataFrame) -> DataFrame:
-    return _score(stored, lexicon, "polarity")
+    return with_sentiment(stored, tx.article_body(), lexicon).select("id", F.col("polarity").alias("score"))
 
 
 def compound_score(stored: DataFrame, lexicon: DataFrame) -> DataFrame:
-    return _score(stored, lexicon, "compound")
+    return with_sentiment(stored, tx.article_body(), lexicon).select("id", F.col("compound").alias("score"))
 
 
 # ---------------------------------------------------------------- gazetteer
 
 
-class Gazetteer:
-    """Known names keyed by their space-joined lower-case tokens."""
-
-    def __init__(self, names: dict[str, list[str]], max_tokens: int):
-        self.names = names
-        self.max_tokens = max(max_tokens, 1)
-
-    @classmethod
-    def from_table(cls, gazetteer: DataFrame) -> Gazetteer:
-        keyed = gazetteer.select(
-            F.array_join(tx.tokens(F.col("name")), " ").alias("key"),
-            F.size(tx.tokens(F.col("name"))).alias("n"),
-            "label",
-        ).where(F.col("n") > 0)
-        rows = lookup.bounded_rows(keyed)
-        names: dict[str, set[str]] = {}
-        longest = 1
-        for r in rows:
-            names.setdefault(r.key, set()).add(r.label)
-            longest = max(longest, r.n)
-        return cls({k: sorted(v) for k, v in names.items()}, longest)
-
-
-def name_matches(text: Column, gaz: Gazetteer) -> Column:
-    """Gazetteer matches in a text as an array of (label, text) in text order.
-
-    A name matches where its tokens equal consecutive text tokens. A match
-    inside a longer match's token span is dropped (partial overlaps stay).
-    The match text is the span as written in the text.
-    """
-    if not gaz.names:
-        return F.array().cast("array<struct<label:string,text:string>>")
-    names = lookup.literal_map(gaz.names, "array<string>")
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(tx.TOKEN_OR_GAP), 0)
-    max_len = gaz.max_tokens
-
-    def with_pieces(p):
-        np_ = F.size(p)
-        idx = F.filter(
-            F.sequence(F.lit(1), F.greatest(np_, F.lit(1))),
-            lambda i: (i <= np_) & F.coalesce(F.try_element_at(p, i).rlike(f"^[{tx.TOKEN_CHARS}]"), F.lit(False)),
-        )
-        return F.transform(
-            F.array(F.struct(idx.alias("idx"), F.transform(idx, lambda i: F.lower(F.element_at(p, i))).alias("toks"))),
-            lambda st: _matches_in(p, st["idx"], st["toks"], names, max_len),
-        )[0]
-
-    return F.transform(F.array(pieces), with_pieces)[0]
-
-
-def _key(toks: Column, start: Column, length: Column) -> Column:
-    return F.array_join(F.slice(toks, start, length), " ")
-
-
-def _span_lookup(toks, names, length: int):
-    def lookup_at(s):
-        return F.struct(
-            s.alias("s"),
-            (s + length - 1).alias("e"),
-            F.try_element_at(names, _key(toks, s, F.lit(length))).alias("labels"),
-        )
-
-    return lookup_at
-
-
-def _matches_in(pieces, idx, toks, names, max_len):
-    n = F.size(toks)
-    candidates = []
-    for length in range(1, max_len + 1):
-        last_start = n - length + 1
-        starts = F.filter(F.sequence(F.lit(1), F.greatest(last_start, F.lit(1))), lambda s: s <= last_start)
-        found = F.transform(starts, _span_lookup(toks, names, length))
-        candidates.append(F.filter(found, lambda m: m["labels"].isNotNull()))
-    every = F.concat(*candidates) if len(candidates) > 1 else candidates[0]
-
-    def inside_longer(m):
-        s, e = m["s"], m["e"]
-        return F.exists(
-            F.sequence(F.greatest(F.lit(1), e - max_len + 1), s),
-            lambda sp: F.exists(
-                F.filter(
-                    F.sequence(e, F.greatest(e, F.least(n, sp + max_len - 1))),
-                    lambda ep: ep <= F.least(n, sp + max_len - 1),
-                ),
-                lambda ep: ((ep - sp) > (e - s))
-                & F.try_element_at(names, _key(toks, sp, ep - sp + 1)).isNotNull(),
-            ),
-        )
-
-    kept = F.array_sort(F.filter(every, lambda m: ~inside_longer(m)))
-    return F.flatten(
-        F.transform(
-            kept,
-            lambda m: F.transform(
-                m["labels"],
-                lambda lb: F.struct(
-                    lb.alias("label"),
-                    F.array_join(
-                        F.slice(
-                            pieces,
-                            F.element_at(idx, m["s"]),
-                            F.element_at(idx, m["e"]) - F.element_at(idx, m["s"]) + 1,
-                        ),
-                        "",
-                    ).alias("text"),
-                ),
-            ),
-        )
+def _known_names(gazetteer: DataFrame) -> DataFrame:
+    """One row per name: its lower-case tokens joined by spaces, their number, the first one and all labels."""
+    tokens = F.col("tokens")
+    return gazetteer.select(tx.tokens(F.col("name")).alias("tokens"), "label").where(F.size(tokens) > 0).groupBy(
+        F.array_join(tokens, " ").alias("name"), F.size(tokens).alias("length"), tokens[0].alias("first")
+    ).agg(F.array_sort(F.collect_set("label")).alias("labels"))
+
+
+def _name_spans(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """Every place where the tokens of a name stand one after another."""
+    longest = names.agg(F.max("length")).first()[0] or 1
+    pieces = F.regexp_extract_all(F.col("_text"), F.lit(tx.TOKEN_OR_GAP), 0)
+
+    def from_each_token(all_: Column) -> Column:
+        # Tokens and gaps take turns.
+        first = F.when(F.get(all_, 0).rlike(f"^[{tx.TOKEN_CHARS}]"), 1).otherwise(2)
+        places = F.when(F.size(all_) >= first, F.sequence(first, F.size(all_), F.lit(2)))
+        return F.transform(places, lambda at: F.slice(all_, at, F.lit(2 * longest - 1)))
+
+    started = texts.select(_KEY, "_row", F.posexplode(tx.bind(pieces, from_each_token)).alias("start", "ahead"))
+    beginnings = names.groupBy("first").agg(F.collect_set("length").alias("lengths"))
+    tried = started.withColumn("first", F.lower(F.col("ahead")[0])).join(beginnings, "first").select(
+        _KEY, "_row", "start", "ahead", F.explode("lengths").alias("length")
+    ).where(F.size("ahead") >= 2 * F.col("length") - 1)
+    span = F.slice("ahead", F.lit(1), 2 * F.col("length") - 1)
+    tokens = F.transform(F.filter(span, lambda piece, at: at % 2 == 0), F.lower)
+    spelled = tried.select(
+        _KEY, "_row", "start", (F.col("start") + F.col("length")).alias("end"), F.array_join(span, "").alias("text"),
+        F.array_join(tokens, " ").alias("name"),
     )
+    return spelled.join(names.select("name", "labels"), "name").drop("name")
 
 
-def _texts(mentions: Column, label: str) -> Column:
-    return F.transform(F.filter(mentions, lambda m: m["label"] == label), lambda m: m["text"])
-
+def with_names(rows: DataFrame, text: Column, gazetteer: DataFrame) -> DataFrame:
+    """Add ``names``: an array of (label, text), the known names of a text in text order.
 
-def org_gpe(title: Column, body: Column, gaz: Gazetteer) -> Column:
-    """Struct of unique ORG and GPE names (orgs, gpes) in title + newline + body, in text order."""
+    A name matches where its tokens equal consecutive tokens of the text. A match
+    inside a longer match is dropped; partial overlaps stay. The match text is
+    the span as written in the text.
+    """
+    spans = _name_spans(_texts(rows, text), _known_names(gazetteer))
+    # By start, longer ones first, a span lies in another one if any span before it reaches as far.
+    before = Window.partitionBy(_KEY, "_row").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    whole = spans.withColumn("reach", F.max("end").over(before)).where("reach IS NULL OR reach < end")
+    listed = whole.groupBy(_KEY, "_row").agg(F.array_sort(F.collect_list(F.struct("start", "end", "labels", "text"))).alias("spans"))
+    names = F.flatten(F.transform(
+        "spans", lambda span: F.transform(span["labels"], lambda label: F.struct(label.alias("label"), span["text"].alias("text")))
+    ))
+    found = _one_per_text(listed.select(_KEY, "_row", names.alias("names")))
+    none = F.array().cast("array<struct<label:string,text:string>>")
+    return _returned(rows, text, found).withColumn("names", F.coalesce("names", none))
+
+
+def _unique_names(label: str) -> Column:
+    some = F.filter("names", lambda name: name["label"] == label)
+    return tx.distinct_ignore_case(F.transform(some, lambda name: name["text"]))
+
+
+def with_org_gpe(rows: DataFrame, title: Column, body: Column, gazetteer: DataFrame) -> DataFrame:
+    """Add ``orgs`` and ``gpes``, the unique names in title, line break and body, in text order."""
     text = F.concat(F.coalesce(title, F.lit("")), F.lit("\n"), F.coalesce(body, F.lit("")))
-    return tx.bind(
-        name_matches(text, gaz),
-        lambda f: F.struct(
-            tx.distinct_ignore_case(_texts(f, "ORG")).alias("orgs"),
-            tx.distinct_ignore_case(_texts(f, "GPE")).alias("gpes"),
-        ),
-    )
+    return with_names(rows, text, gazetteer).withColumns(
+        {"orgs": _unique_names("ORG"), "gpes": _unique_names("GPE")}
+    ).drop("names")
 
 
 def extract_org_gpe(stored: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    gaz = Gazetteer.from_table(gazetteer)
-    return stored.select("id", org_gpe(F.col("title"), tx.article_body(), gaz).alias("_og")).select(
-        "id", "_og.orgs", "_og.gpes"
-    )
+    return with_org_gpe(stored, F.col("title"), tx.article_body(), gazetteer).select("id", "orgs", "gpes")
 
 
 def extract_entities(stored: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    gaz = Gazetteer.from_table(gazetteer)
-    found = name_matches(tx.article_body(), gaz)
-    labelled = F.transform(found, lambda m: F.concat(m["label"], F.lit(":"), m["text"]))
-    return stored.select("id", F.slice(labelled, 1, MENTION_LIMIT).alias("mentions"))
+    labelled = F.transform("names", lambda name: F.concat(name["label"], F.lit(":"), name["text"]))
+    return with_names(stored, tx.article_body(), gazetteer).select(
+        "id", F.slice(labelled, 1, MENTION_LIMIT).alias("mentions")
+    )
 
 
 def entities_json_table(stored: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -292,60 +177,46 @@ def entities_json_table(stored: DataFrame, gazetteer: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- topics and relevance
 
 
-def _word_bounded(keywords: list[str]) -> str:
-    alt = "|".join(re.escape(k) for k in sorted(set(keywords), key=lambda k: (-len(k), k)))
-    edge = r"[\p{L}\p{Nd}]"
-    return f"(?<!{edge})(?:{alt})(?!{edge})"
-
-
-class TopicDictionary:
-    """Topic name to a whole-word pattern over its lower-cased keywords."""
-
-    def __init__(self, patterns: dict[str, str]):
-        self.patterns = patterns
+def _term_hits(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every text with each of the lower-case ``terms`` that it contains, ignoring case.
 
-    @classmethod
-    def from_table(cls, topic_keywords: DataFrame) -> TopicDictionary:
-        rows = lookup.bounded_rows(topic_keywords.select("topic", F.lower("keyword").alias("kw")))
-        grouped: dict[str, list[str]] = {}
-        for r in rows:
-            if r.kw:
-                grouped.setdefault(r.topic, []).append(r.kw)
-        return cls({t: _word_bounded(kws) for t, kws in grouped.items()})
+    Terms are filed under their first characters. Only the terms under a key that
+    occurs in the text are searched for.
+    """
+    key = F.substring("term", 1, KEY_CHARS)
+    filed = terms.withColumn("key", key)
+    sizes = [row[0] for row in filed.select(F.length("key")).distinct().collect()]
+    stretches = F.regexp_extract_all(F.col("_text"), F.lit(f"(?s)(?=(.{{1,{KEY_CHARS}}}))"), 1)
+    keys = F.flatten(F.transform(
+        F.array_distinct(stretches), lambda part: F.array(*[F.substring(part, 1, size) for size in sizes])
+    )) if sizes else F.array().cast("array<string>")
+    if 0 in sizes:
+        keys = F.concat(F.array(F.lit("")), keys)
+    lowered = texts.withColumn("_text", F.lower("_text"))
+    return lowered.select(_KEY, "_text", F.explode(F.array_distinct(keys)).alias("key")).join(filed, "key").where(
+        F.contains("_text", "term")
+    )
 
 
-def topic_tags(body: Column, topics: TopicDictionary) -> Column:
-    """Sorted distinct topics with a keyword in the body as whole words (case-insensitive)."""
-    if not topics.patterns:
-        return F.array().cast("array<string>")
+def _as_whole_word(text: str, term: str) -> Column:
+    """The term stands somewhere in the text with no letter or digit on either side."""
+    edge = r"[\p{L}\p{Nd}]"
+    quoted = F.replace(F.col(term), F.lit("\\E"), F.lit("\\E\\\\E\\Q"))
+    return F.regexp_like(F.col(text), F.concat(F.lit(f"(?<!{edge})\\Q"), quoted, F.lit(f"\\E(?!{edge})")))
 
-    def tag(lowered):
-        hits = [F.when(lowered.rlike(p), F.lit(t)) for t, p in sorted(topics.patterns.items())]
-        return F.array_sort(F.filter(F.array(*hits), lambda x: x.isNotNull()))
 
-    return F.transform(F.array(F.lower(F.coalesce(body, F.lit("")))), tag)[0]
+def with_topics(rows: DataFrame, body: Column, topic_keywords: DataFrame, name: str = "topics") -> DataFrame:
+    """Add the sorted topics that have a keyword in the body as whole words, ignoring case."""
+    terms = topic_keywords.select("topic", F.lower("keyword").alias("term")).where("term != ''").distinct()
+    hits = _term_hits(_texts(rows, body), terms).where(_as_whole_word("_text", "term"))
+    found = hits.groupBy(_KEY).agg(F.array_sort(F.collect_set("topic")).alias("_topics"))
+    return _returned(rows, body, found).withColumn(
+        name, F.coalesce("_topics", F.array().cast("array<string>"))
+    ).drop("_topics")
 
 
 def tag_topics(stored: DataFrame, topic_keywords: DataFrame) -> DataFrame:
-    topics = TopicDictionary.from_table(topic_keywords)
-    return stored.select("id", topic_tags(tx.article_body(), topics).alias("topics"))
-
-
-def vocabulary(relevance_terms: DataFrame, vocab: str) -> list[str]:
-    rows = lookup.bounded_rows(
-        relevance_terms.where(F.col("vocab") == vocab).select(F.lower("term").alias("t")).distinct()
-    )
-    return sorted(r.t for r in rows)
-
-
-def mentions_any(text: Column, terms: list[str]) -> Column:
-    """True when some term is a substring of the lower-cased text (no word boundaries).
-
-    The text is lower-cased once and bound to a lambda variable, so the
-    inner loop over terms reuses it.
-    """
-    lit_terms = lookup.literal_array(terms)
-    return F.exists(F.array(F.lower(text)), lambda t: F.exists(lit_terms, lambda k: F.contains(t, k)))
+    return with_topics(stored.drop("topics"), tx.article_body(), topic_keywords).select("id", "topics")
 
 
 def relevance_text(title: Column, body: Column) -> Column:
@@ -353,7 +224,12 @@ def relevance_text(title: Column, body: Column) -> Column:
     return F.concat(F.coalesce(title, F.lit("")), F.lit("  "), F.coalesce(body, F.lit("")))
 
 
+def relevant(rows: DataFrame, text: Column, relevance_terms: DataFrame, vocab: str) -> DataFrame:
+    """Rows whose text contains any term of a vocabulary, ignoring case and word boundaries."""
+    terms = relevance_terms.where(F.col("vocab") == vocab).select(F.lower("term").alias("term")).distinct()
+    found = _term_hits(_texts(rows, text), terms).select(_KEY).distinct()
+    return rows.withColumn(_KEY, F.md5(text)).join(found, _KEY, "left_semi").drop(_KEY)
+
+
 def energy_filter(stored: DataFrame, relevance_terms: DataFrame, vocab: str = "topics") -> DataFrame:
-    terms = vocabulary(relevance_terms, vocab)
-    keep = mentions_any(relevance_text(F.col("title"), tx.article_body()), terms)
-    return stored.where(keep)
+    return relevant(stored, relevance_text(F.col("title"), tx.article_body()), relevance_terms, vocab)

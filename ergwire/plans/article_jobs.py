@@ -166,11 +166,8 @@ def tag_topics(spark, base_dir):
 
 
 def _tagged(spark, base_dir):
-    stored = stored_articles(spark, base_dir)
-    topics = eo.TopicDictionary.from_table(ref(spark, base_dir, "topic_keywords"))
-    return ao.typed_articles(stored).withColumn(
-        "topic_tags", eo.topic_tags(tx.article_body(), topics)
-    )
+    rows = ao.typed_articles(stored_articles(spark, base_dir))
+    return eo.with_topics(rows, tx.article_body(), ref(spark, base_dir, "topic_keywords"), "topic_tags")
 
 
 def topic_daily_volume(spark, base_dir):

@@ -10,10 +10,10 @@ Two profiles share one lazy plan:
   stored in ``text``.
 
 Stage order follows the cheap-first rule: cap and dedupe entries, drop
-old ones, drop URLs already stored, and only then join page bodies and
-run the enrichment expressions. Nothing is collected to the driver except
-the fixed-size reference lists; the result is materialized once and then
-appended, so the reported count equals the rows written.
+old ones, drop URLs already stored, and only then extract the text of
+their pages and enrich what is relevant. Steps that several later ones read
+are checkpointed; the result is materialized once and then appended, so
+the reported count equals the rows written.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from ergwire.functions import times
 from ergwire.functions.entities import entities_json
 from ergwire.operators import enrich
 from ergwire.operators import feeds as fo
+from ergwire.session import checkpoint_root
 from ergwire.sources import pages as pg
 from ergwire.sources.store import ArticleStore, WriteResult
 
@@ -36,7 +37,7 @@ PROFILES = ("topics", "broad")
 
 @dataclass
 class References:
-    """The fixed-size reference lists ingest needs."""
+    """The reference lists ingest needs, of any length."""
 
     relevance_terms: DataFrame
     lexicon: DataFrame
@@ -127,22 +128,21 @@ def ingest_runs(
     stored = store.read()
     if stored is not None:
         candidates = candidates.join(stored.select("url"), "url", "left_anti")
+    checkpoint_root(store.spark)
+    candidates = candidates.checkpoint()
+    # Text is extracted from the pages of candidates alone.
+    pages = pages.join(candidates.select("url").distinct(), "url", "left_semi")
     bodies = pg.first_attempt_text(pages) if profile == "topics" else pg.body_fallback(pages)
-    attached = fo.attach_bodies(candidates, bodies)
-    terms = enrich.vocabulary(refs.relevance_terms, profile)
-    relevant = attached.where(
-        enrich.mentions_any(enrich.relevance_text(F.col("title"), F.col("body")), terms)
+    attached = fo.attach_bodies(candidates, bodies).checkpoint()
+    kept = enrich.relevant(
+        attached, enrich.relevance_text(F.col("title"), F.col("body")), refs.relevance_terms, profile
     )
-    first_run = relevant.groupBy("url").agg(
+    first_run = kept.groupBy("url").agg(
         F.min(F.struct("run_as_of", "source", "title", "published_at", "body")).alias("r")
-    ).select("url", "r.*")
-    lex = enrich.Lexicon.from_table(refs.lexicon)
-    gaz = enrich.Gazetteer.from_table(refs.gazetteer)
-    enriched = first_run.select(
-        "url", "source", "title", "published_at", "body", "run_as_of",
-        enrich.polarity_expr(F.col("body"), lex).alias("sentiment"),
-        enrich.org_gpe(F.col("title"), F.col("body"), gaz).alias("og"),
-    ).withColumn("entities", entities_json(F.col("og.orgs"), F.col("og.gpes"))).drop("og")
+    ).select("url", "r.*").checkpoint()
+    scored = enrich.with_sentiment(first_run, F.col("body"), refs.lexicon).withColumnRenamed("polarity", "sentiment")
+    named = enrich.with_org_gpe(scored, F.col("title"), F.col("body"), refs.gazetteer)
+    enriched = named.withColumn("entities", entities_json(F.col("orgs"), F.col("gpes")))
     rows = conform_articles(
         enriched, F.col("run_as_of"), store.max_id(), body_column="content" if profile == "topics" else "text"
     )

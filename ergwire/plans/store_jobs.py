@@ -85,12 +85,10 @@ def add_content_column(spark, base_dir):
 def rescore_sentiment_backfill(spark, base_dir):
     """Fill NULL or NaN sentiment with the lexicon polarity of the body, in place."""
     store = working_store(spark, base_dir)
-    lex = enrich.Lexicon.from_table(tables.read_reference(spark, base_dir, "lexicon"))
-    stored = store.read()
+    scored = enrich.with_sentiment(store.read(), tx.article_body(), tables.read_reference(spark, base_dir, "lexicon"))
     missing = ao.clean_score(F.col("sentiment")).isNull()
-    score = enrich.polarity_expr(tx.article_body(), lex)
-    updated = stored.withColumn("_missing", missing).withColumn(
-        "sentiment", F.when(F.col("_missing"), score).otherwise(F.col("sentiment"))
+    updated = scored.withColumn("_missing", missing).withColumn(
+        "sentiment", F.when(F.col("_missing"), F.col("polarity")).otherwise(F.col("sentiment"))
     ).withColumn("rescored", F.col("_missing") & F.col("sentiment").isNotNull())
     fixed = store.rewrite(updated)
     return fixed.select("id", "sentiment", "rescored")
@@ -99,9 +97,9 @@ def rescore_sentiment_backfill(spark, base_dir):
 def backfill_topic_tags(spark, base_dir):
     """Store each row's dictionary topics as a JSON array in ``topics``, in place."""
     store = working_store(spark, base_dir)
-    topics = enrich.TopicDictionary.from_table(tables.read_reference(spark, base_dir, "topic_keywords"))
-    updated = store.read().withColumn("topics", F.to_json(enrich.topic_tags(tx.article_body(), topics)))
-    store.rewrite(updated)
+    keywords = tables.read_reference(spark, base_dir, "topic_keywords")
+    tagged = enrich.with_topics(store.read(), tx.article_body(), keywords, "found")
+    store.rewrite(tagged.withColumn("topics", F.to_json("found")).drop("found"))
     return store.read().select("id", "topics")
 
 

@@ -45,6 +45,24 @@ def test_updates_replace_rows_by_key(spark):
     assert sorted(map(tuple, versioned.read_latest(spark, table, schema).collect())) == [(1, "a"), (2, None), (3, "c")]
 
 
+def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark):
+    table, schema = new_work_dir(spark, "keyed"), "url string, seen long"
+
+    def files():
+        return set(spark.read.parquet(table).inputFiles())
+
+    first = spark.range(1_000).select(F.concat(F.lit("u"), "id").alias("url"), F.col("id").alias("seen"))
+    versioned.upsert_version(spark, table, first, ["url"], 0)
+    before = files()
+    assert len(before) == versioned.BUCKETS
+    for _ in range(2):  # the second time as after a restart
+        versioned.upsert_version(spark, table, spark.createDataFrame([("new", 7)], schema), ["url"], 1)
+        assert len(files() - before) == 1 and before < files()
+    versioned.upsert_version(spark, table, spark.createDataFrame([], schema), ["url"], 2)
+    found = {row["url"]: row["seen"] for row in versioned.read_latest(spark, table, schema).collect()}
+    assert found == {**{f"u{k}": k for k in range(1_000)}, "new": 7}
+
+
 def test_page_text_of_open_articles_and_long_references(spark):
     html = [
         "<body><nav>menu</nav><article><p>Oil rose",

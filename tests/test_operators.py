@@ -117,20 +117,31 @@ def test_lexicon_scores(spark):
     assert comp[3] == 0.0 and comp[5] == 0.0 and comp[4] == 0.0 and -1 < comp[2] < 0
 
 
-def test_lexicon_join_path_matches_inline(spark, monkeypatch):
-    bodies = [(1, "good"), (2, "not good, very bad bad"), (3, "")]
-    df = spark.createDataFrame(bodies, "id bigint, content string").withColumn("text", F.lit(None).cast("string"))
-    inline = sorted(enrich.polarity_score(df, _lexicon(spark)).collect())
-    monkeypatch.setattr(enrich.lookup, "MAX_REFERENCE_ROWS", 1)
-
-    def too_small(frame, limit=1):
-        raise enrich.lookup.ReferenceTooLarge("forced")
-
-    monkeypatch.setattr(enrich.lookup, "bounded_rows", too_small)
-    joined = sorted(enrich.polarity_score(df, _lexicon(spark)).collect())
-    assert [(r.id, None if r.score is None else round(r.score, 12)) for r in inline] == [
-        (r.id, None if r.score is None else round(r.score, 12)) for r in joined
-    ]
+def test_reference_lists_may_have_any_length(spark):
+    # Made-up articles and lists: 50,000 further entries change no result.
+    rows = [(k, "Title", f"Not good: the north sea deal of Norvane Gas {k}, very bad") for k in range(20)]
+    rows += [(3, "Title", rows[3][2]), (30, None, None)]
+    df = spark.createDataFrame(rows, "id bigint, title string, content string").withColumn("text", F.lit(None).cast("string"))
+    more = spark.range(50_000)
+    gaz = spark.createDataFrame([("North Sea", "GPE"), ("Norvane Gas", "ORG")], schemas.GAZETTEER)
+    terms = spark.createDataFrame([("topics", "rvane gas 1")], schemas.RELEVANCE_TERMS)
+    keywords = spark.createDataFrame([("Deals", "deal"), ("Deals", "north")], schemas.TOPIC_KEYWORDS)
+    name = F.concat(F.lit("the xq"), "id")
+
+    def results(*lists):
+        lexicon, names, vocabulary, topics = lists
+        return [sorted(map(tuple, frame.collect()), key=repr) for frame in (
+            enrich.polarity_score(df, lexicon), enrich.compound_score(df, lexicon), enrich.extract_org_gpe(df, names),
+            enrich.extract_entities(df, names), enrich.tag_topics(df, topics),
+            enrich.energy_filter(df, vocabulary).select("id"),
+        )]
+
+    short = results(_lexicon(spark), gaz, terms, keywords)
+    assert [len(one) for one in short] == [22, 22, 22, 22, 22, 11] and short[4].count((3, ["Deals"])) == 2
+    assert short == results(
+        _lexicon(spark).union(more.select(name, F.lit("word"), F.lit(1.0))), gaz.union(more.select(name, F.lit("ORG"))),
+        terms.union(more.select(F.lit("topics"), name)), keywords.union(more.select(F.lit("Other"), name)),
+    )
 
 
 def test_gazetteer_matching(spark):
