@@ -2,7 +2,7 @@
 
 The store holds entities either as JSON ``{"org": [...], "gpe": [...]}``
 or in an older ``LABEL:text;LABEL:text`` form. Both are read natively
-(``from_json`` and ``split``) into an array of (label, text) mentions.
+(``try_parse_json`` and ``split``) into an array of (label, text) mentions.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ergwire.functions.text import bind, strip_ws
 
 WANTED_LABELS = ("ORG", "GPE")
-ENTITY_JSON_SCHEMA = "struct<org:array<string>,gpe:array<string>>"
 MENTION_TYPE = "array<struct<label:string,text:string>>"
 
 
@@ -27,14 +26,17 @@ def _keep_text(arr: Column) -> Column:
 
 
 def _from_json(entities: Column) -> Column:
-    whole = F.when(F.rtrim(entities).endswith("}"), entities)  # from_json ignores text after the object
-    return bind(F.from_json(whole, ENTITY_JSON_SCHEMA, {"allowSingleQuotes": "false"}), _json_mentions)
+    # The parser ignores what follows a complete value. As the first of two items, the object has to end where the text does.
+    pair = F.try_parse_json(F.concat(F.lit("["), entities, F.lit(',"end"]')))
+    whole = bind(pair, lambda two: F.when(F.try_variant_get(two, "$[1]", "string") == "end", two))
+    return bind(whole, lambda two: F.concat(_strings(two, "org", "ORG"), _strings(two, "gpe", "GPE")))
 
 
-def _json_mentions(parsed: Column) -> Column:
-    org = F.transform(F.coalesce(parsed["org"], F.array()), lambda t: _mention(F.lit("ORG"), t))
-    gpe = F.transform(F.coalesce(parsed["gpe"], F.array()), lambda t: _mention(F.lit("GPE"), t))
-    return F.when(parsed.isNull(), F.array().cast(MENTION_TYPE)).otherwise(F.concat(org, gpe))
+def _strings(pair: Column, key: str, label: str) -> Column:
+    """The strings of an array under ``key`` as mentions; a variant tells them from other values."""
+    values = F.coalesce(F.try_variant_get(pair, f"$[0].{key}", "array<variant>"), F.array().cast("array<variant>"))
+    strings = F.filter(values, lambda value: F.schema_of_variant(value) == "STRING")
+    return F.transform(strings, lambda value: _mention(F.lit(label), F.try_variant_get(value, "$", "string")))
 
 
 def _from_pairs(entities: Column) -> Column:
@@ -52,7 +54,7 @@ def parse_mentions(entities: Column) -> Column:
     """Wanted (label, text) mentions of a stored entity string, in order, repeats kept.
 
     JSON values give their 'org' items then their 'gpe' items; invalid
-    JSON gives none. Other values are split on ';' and at the first ':';
+    JSON gives none, and items that are no strings are skipped. Other values are split on ';' and at the first ':';
     the label must be ORG or GPE exactly. Texts are trimmed and blank
     ones dropped. NULL and '' give an empty array.
     """

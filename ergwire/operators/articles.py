@@ -173,6 +173,18 @@ def date_range_filter(articles: DataFrame, start: dt.date, end: dt.date) -> Data
     )
 
 
+def possibly_published(stored: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Stored rows whose time text may lie in [start, end]; one more day passes on either side.
+
+    Stored times begin with their calendar date and are less than a day off
+    UTC, so they can be compared as text. That lets a scan skip files and row
+    groups, which the store writes in this order; :func:`date_range_filter`
+    then decides.
+    """
+    first, last = (start - dt.timedelta(days=1)).isoformat(), (end + dt.timedelta(days=2)).isoformat()
+    return stored.where((F.col("published_at") >= first) & (F.col("published_at") < last))
+
+
 def read_link(url: Column) -> Column:
     return F.concat(F.lit('<a href="'), url, F.lit('" target="_blank">Read</a>'))
 

@@ -31,7 +31,8 @@ def title_case(stored: DataFrame) -> DataFrame:
     return parse_entities(stored).select("id", "pos", tx.title_case(F.col("text")).alias("name"))
 
 
-def unique_mentions(stored: DataFrame) -> DataFrame:
+def with_unique_mentions(stored: DataFrame) -> DataFrame:
+    """Add ``orgs`` and ``gpes``, each name once whatever its case, in order."""
     both = tx.bind(
         en.parse_mentions(F.col("entities")),
         lambda m: F.struct(
@@ -39,7 +40,11 @@ def unique_mentions(stored: DataFrame) -> DataFrame:
             tx.distinct_ignore_case(en.texts_with_label(m, "GPE")).alias("gpes"),
         ),
     )
-    return stored.select("id", both.alias("og")).select("id", "og.orgs", "og.gpes")
+    return stored.withColumn("_og", both).select("*", "_og.orgs", "_og.gpes").drop("_og")
+
+
+def unique_mentions(stored: DataFrame) -> DataFrame:
+    return with_unique_mentions(stored).select("id", "orgs", "gpes")
 
 
 def _named(stored: DataFrame) -> DataFrame:

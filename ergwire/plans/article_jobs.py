@@ -16,6 +16,7 @@ from ergwire import schemas
 from ergwire.functions import text as tx
 
 from ergwire.operators import articles as ao
+from ergwire.operators import digest
 from ergwire.operators import enrich as eo
 from ergwire.operators import entities as en
 from ergwire.operators import neardup
@@ -42,6 +43,11 @@ def typed(spark: SparkSession, base_dir: str) -> DataFrame:
     return ao.typed_articles(stored_articles(spark, base_dir))
 
 
+def _published(spark: SparkSession, base_dir: str, start: dt.date, end: dt.date) -> DataFrame:
+    """Typed articles that may be from these dates; the scan skips most others."""
+    return ao.typed_articles(ao.possibly_published(stored_articles(spark, base_dir), start, end))
+
+
 def ref(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return tables.read_reference(spark, base_dir, name)
 
@@ -104,7 +110,7 @@ def topic_filter(spark, base_dir):
 
 def date_range_filter(spark, base_dir):
     start, end = DATE_RANGE
-    return ao.date_range_filter(typed(spark, base_dir), start, end).select(
+    return ao.date_range_filter(_published(spark, base_dir, start, end), start, end).select(
         "id", F.col("published_at").alias("published_utc")
     )
 
@@ -201,7 +207,7 @@ def energy_filter_broad(spark, base_dir):
 def energy_daily_sentiment(spark, base_dir):
     start, end = ENERGY_MONTH
     # The cheap date predicate goes first so the substring scan only sees March rows.
-    in_month = ao.date_range_filter(typed(spark, base_dir), start, end)
+    in_month = ao.date_range_filter(_published(spark, base_dir, start, end), start, end)
     relevant = eo.energy_filter(in_month, ref(spark, base_dir, "relevance_terms"), "topics")
     return ao.daily_sentiment_counted(relevant)
 
@@ -248,6 +254,10 @@ def entity_report(spark, base_dir, query: str = ENTITY_QUERY):
 # ---------------------------------------------------------------- dashboard
 
 
+def daily_digest(spark, base_dir):
+    return digest.daily_digest(stored_articles(spark, base_dir))
+
+
 def dashboard_report(spark, base_dir):
     stored = stored_articles(spark, base_dir).withColumn("stored", F.struct(*schemas.ARTICLE_COLUMNS))
     page = reports.dashboard(ao.typed_articles(stored), export_dir=new_work_dir(spark, "dashboard-csv"))

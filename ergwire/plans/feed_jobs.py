@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ergwire.operators import feeds as fo
-from ergwire.plans import ingest, reports
-from ergwire.session import new_work_dir, use_utc
+from ergwire.operators import membership
+from ergwire.plans import ingest, maintenance, reports
+from ergwire.session import checkpoint_root, new_work_dir, use_utc
 from ergwire.sources import feeds as fd
 from ergwire.sources import fetch
 from ergwire.sources import pages as pg
@@ -181,11 +182,18 @@ def page_fetch_outcomes(spark, base_dir):
 
 
 def new_urls(spark, base_dir):
-    candidates = _deduped(spark, base_dir).select("url")
+    checkpoint_root(spark)
+    candidates = _deduped(spark, base_dir).select("url").checkpoint()
     stored = tables.read_articles_stored(spark, tables.table_path(base_dir, "articles"))
     if stored is None:
         return candidates
-    return candidates.join(stored.select("url"), "url", "left_anti")
+    return membership.unknown(candidates, stored)
+
+
+def feed_yield(spark, base_dir):
+    """Where the urls that each feed lists drop out on their way to the store."""
+    stored = tables.read_table(spark, base_dir, "articles")
+    return maintenance.feed_yield(polls(spark, base_dir), page_rows(spark, base_dir), stored)
 
 
 def conform_articles(spark, base_dir):

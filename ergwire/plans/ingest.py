@@ -28,6 +28,7 @@ from ergwire.functions import times
 from ergwire.functions.entities import entities_json
 from ergwire.operators import enrich
 from ergwire.operators import feeds as fo
+from ergwire.operators import membership
 from ergwire.session import checkpoint_root
 from ergwire.sources import pages as pg
 from ergwire.sources.store import ArticleStore, WriteResult
@@ -125,11 +126,11 @@ def ingest_runs(
     if profile not in PROFILES:
         raise ValueError(f"profile must be one of {PROFILES}")
     candidates = fo.run_candidates(polls, days, per_feed)
-    stored = store.read()
-    if stored is not None:
-        candidates = candidates.join(stored.select("url"), "url", "left_anti")
     checkpoint_root(store.spark)
     candidates = candidates.checkpoint()
+    stored = store.read()
+    if stored is not None:
+        candidates = membership.unknown(candidates, stored)
     # Text is extracted from the pages of candidates alone.
     pages = pages.join(candidates.select("url").distinct(), "url", "left_semi")
     bodies = pg.first_attempt_text(pages) if profile == "topics" else pg.body_fallback(pages)

@@ -18,7 +18,7 @@ from ergwire.functions import text as tx
 from ergwire.operators import articles as ao
 from ergwire.operators import enrich
 from ergwire.operators import feeds as fo
-from ergwire.plans import ingest
+from ergwire.plans import ingest, maintenance
 from ergwire.session import new_work_dir, use_utc
 from ergwire.sources import pages as pg
 from ergwire.sources import sinks, tables
@@ -103,6 +103,21 @@ def backfill_topic_tags(spark, base_dir):
     return store.read().select("id", "topics")
 
 
+def backfill_article_bodies(spark, base_dir):
+    """Give stored articles without a body the text of their landed page, in place."""
+    refs = references(spark, base_dir)
+    return maintenance.backfill_bodies(
+        working_store(spark, base_dir), tables.read_article_pages(spark, base_dir), refs.lexicon, refs.gazetteer
+    )
+
+
+def rebuild_article_store(spark, base_dir):
+    """Publish a clean article table with one row per url beside its surplus copies."""
+    use_utc(spark)
+    stored = tables.read_articles_stored(spark, tables.table_path(base_dir, "articles"))
+    return maintenance.rebuild_articles(spark, stored, new_work_dir(spark, "article-releases"))
+
+
 CSV_READ_SCHEMA = (
     "id bigint, source string, title string, url string, authors string, published_at string, "
     "text string, sentiment string, entities string, topics string, created_at string, content string"

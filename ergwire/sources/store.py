@@ -1,6 +1,6 @@
 """The stored article table: a Parquet folder with url as its business key.
 
-Parquet has no constraints or in-place updates, so the store keeps three
+Parquet has no constraints or in-place updates, so the store keeps these
 rules itself:
 
 * **append** writes only rows whose url is not stored yet. The new rows
@@ -10,6 +10,8 @@ rules itself:
 * **rewrite** (for updates by id) checkpoints the new version first,
   which cuts its lineage to the files it is about to replace, then
   overwrites the folder.
+* **layout**: appended and rewritten rows are sorted by publication time, so
+  that a scan for some dates skips most files and row groups.
 * **add column** appends an empty file carrying the wider schema; old
   files read the new column as NULL through the declared schema, so no
   stored row is rewritten.
@@ -35,6 +37,12 @@ class WriteResult:
     rows: DataFrame
 
 
+def _by_time(rows: DataFrame) -> DataFrame:
+    """Rows dealt and sorted by publication time; ids split times that many rows share."""
+    order = [F.col("published_at"), F.col("id")]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 class ArticleStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -74,7 +82,7 @@ class ArticleStore:
         fixed = candidates.select(*schemas.ARTICLE_COLUMNS).checkpoint(eager=True)
         written = fixed.count()
         if written:
-            fixed.write.mode("append").parquet(self.path)
+            _by_time(fixed).write.mode("append").parquet(self.path)
         return WriteResult(written, fixed)
 
     def rewrite(self, new_version: DataFrame) -> DataFrame:
@@ -86,7 +94,7 @@ class ArticleStore:
         """
         checkpoint_root(self.spark)
         fixed = new_version.checkpoint(eager=True)
-        fixed.select(*schemas.ARTICLE_COLUMNS).write.mode("overwrite").parquet(self.path)
+        _by_time(fixed.select(*schemas.ARTICLE_COLUMNS)).write.mode("overwrite").parquet(self.path)
         return fixed
 
     def add_content_column(self) -> bool:

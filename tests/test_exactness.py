@@ -56,6 +56,17 @@ def test_strict_times_and_entities(spark):
     assert row.time is None and row.quotes == [] and row.more == []
 
 
+def test_only_strings_of_valid_json_are_mentions(spark):
+    # Made-up entity strings, some of them damaged.
+    cases = {
+        '{"org": [5, "BP", null, ["x"], true], "gpe": ["Oslo", " "]}': [("ORG", "BP"), ("GPE", "Oslo")],
+        '{"org": ["BP"]} x}': [], '{"org": ["BP"]}}': [], '{"org": "BP", "gpe": ["\\u00c5re"]}': [("GPE", "\u00c5re")],
+        '{"gpe": null}': [], "{}": [], '{"org": ["BP"]}  ': [("ORG", "BP")], "ORG: BP ;GPE:;X:y;GPE:a:b": [("ORG", "BP"), ("GPE", "a:b")],
+    }
+    found = spark.createDataFrame([(text,) for text in cases], "text string").select("text", entities.parse_mentions(F.col("text")))
+    assert {text: [tuple(m) for m in mentions] for text, mentions in found.collect()} == cases
+
+
 def test_fetching_refuses_files_and_reads_charsets(tmp_path):
     secret = tmp_path / "local.txt"
     secret.write_text("made up for this test")
