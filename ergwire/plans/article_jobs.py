@@ -16,10 +16,10 @@ from ergwire import schemas
 from ergwire.functions import text as tx
 
 from ergwire.operators import articles as ao
-from ergwire.operators import digest
+from ergwire.operators import digest, embeddings
 from ergwire.operators import enrich as eo
 from ergwire.operators import entities as en
-from ergwire.operators import neardup
+from ergwire.operators import neardup, topics
 from ergwire.plans import reports
 from ergwire.session import new_work_dir, use_utc
 from ergwire.sources import tables
@@ -264,5 +264,13 @@ def dashboard_report(spark, base_dir):
     return page.rows
 
 
+def topic_model(spark, base_dir):
+    return topics.topic_model(stored_articles(spark, base_dir))
+
+
+def article_embeddings(spark, base_dir):
+    return embeddings.article_embeddings(stored_articles(spark, base_dir))
+
+
 def near_duplicate_stories(spark, base_dir):
     return neardup.near_duplicate_stories(stored_articles(spark, base_dir))
