@@ -177,38 +177,43 @@ def entities_json_table(stored: DataFrame, gazetteer: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- topics and relevance
 
 
-def _term_hits(texts: DataFrame, terms: DataFrame) -> DataFrame:
+_EDGE = r"[\p{L}\p{Nd}]"
+
+
+def _term_hits(texts: DataFrame, terms: DataFrame, whole_words: bool = False) -> DataFrame:
     """Every text with each of the lower-case ``terms`` that it contains, ignoring case.
 
     Terms are filed under their first characters. Only the terms under a key that
-    occurs in the text are searched for.
+    occurs in the text are searched for. With ``whole_words``, a term counts only
+    where no letter or digit stands on either side of it.
     """
     key = F.substring("term", 1, KEY_CHARS)
     filed = terms.withColumn("key", key)
     sizes = [row[0] for row in filed.select(F.length("key")).distinct().collect()]
-    stretches = F.regexp_extract_all(F.col("_text"), F.lit(f"(?s)(?=(.{{1,{KEY_CHARS}}}))"), 1)
+    before = f"(?<!{_EDGE})" if whole_words else ""
+    stretches = F.regexp_extract_all(F.col("_text"), F.lit(f"(?s){before}(?=(.{{1,{KEY_CHARS}}}))"), 1)
     keys = F.flatten(F.transform(
         F.array_distinct(stretches), lambda part: F.array(*[F.substring(part, 1, size) for size in sizes])
     )) if sizes else F.array().cast("array<string>")
     if 0 in sizes:
         keys = F.concat(F.array(F.lit("")), keys)
     lowered = texts.withColumn("_text", F.lower("_text"))
-    return lowered.select(_KEY, "_text", F.explode(F.array_distinct(keys)).alias("key")).join(filed, "key").where(
+    hits = lowered.select(_KEY, "_text", F.explode(F.array_distinct(keys)).alias("key")).join(filed, "key").where(
         F.contains("_text", "term")
     )
+    return hits.where(_as_whole_word("_text", "term")) if whole_words else hits
 
 
 def _as_whole_word(text: str, term: str) -> Column:
     """The term stands somewhere in the text with no letter or digit on either side."""
-    edge = r"[\p{L}\p{Nd}]"
     quoted = F.replace(F.col(term), F.lit("\\E"), F.lit("\\E\\\\E\\Q"))
-    return F.regexp_like(F.col(text), F.concat(F.lit(f"(?<!{edge})\\Q"), quoted, F.lit(f"\\E(?!{edge})")))
+    return F.regexp_like(F.col(text), F.concat(F.lit(f"(?<!{_EDGE})\\Q"), quoted, F.lit(f"\\E(?!{_EDGE})")))
 
 
 def with_topics(rows: DataFrame, body: Column, topic_keywords: DataFrame, name: str = "topics") -> DataFrame:
     """Add the sorted topics that have a keyword in the body as whole words, ignoring case."""
     terms = topic_keywords.select("topic", F.lower("keyword").alias("term")).where("term != ''").distinct()
-    hits = _term_hits(_texts(rows, body), terms).where(_as_whole_word("_text", "term"))
+    hits = _term_hits(_texts(rows, body), terms, whole_words=True)
     found = hits.groupBy(_KEY).agg(F.array_sort(F.collect_set("topic")).alias("_topics"))
     return _returned(rows, body, found).withColumn(
         name, F.coalesce("_topics", F.array().cast("array<string>"))
