@@ -92,7 +92,7 @@ def compound_score(stored: DataFrame, lexicon: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- gazetteer
 
 
-def _known_names(gazetteer: DataFrame) -> DataFrame:
+def known_names(gazetteer: DataFrame) -> DataFrame:
     """One row per name: its lower-case tokens joined by spaces, their number, the first one and all labels."""
     tokens = F.col("tokens")
     return gazetteer.select(tx.tokens(F.col("name")).alias("tokens"), "label").where(F.size(tokens) > 0).groupBy(
@@ -122,7 +122,15 @@ def _name_spans(texts: DataFrame, names: DataFrame) -> DataFrame:
         _KEY, "_row", "start", (F.col("start") + F.col("length")).alias("end"), F.array_join(span, "").alias("text"),
         F.array_join(tokens, " ").alias("name"),
     )
-    return spelled.join(names.select("name", "labels"), "name").drop("name")
+    return spelled.join(names.select("name", "labels"), "name")
+
+
+def named_rows(rows: DataFrame, text: Column, names: DataFrame) -> DataFrame:
+    """(name, row, text): every place in ``text`` where a name of the list stands, also inside a longer one.
+
+    ``names`` has name and label; ``name`` returns as its lower-case tokens, ``row`` tells the rows apart.
+    """
+    return _name_spans(_texts(rows, text), known_names(names)).select("name", F.col("_row").alias("row"), "text")
 
 
 def with_names(rows: DataFrame, text: Column, gazetteer: DataFrame) -> DataFrame:
@@ -132,7 +140,7 @@ def with_names(rows: DataFrame, text: Column, gazetteer: DataFrame) -> DataFrame
     inside a longer match is dropped; partial overlaps stay. The match text is
     the span as written in the text.
     """
-    spans = _name_spans(_texts(rows, text), _known_names(gazetteer))
+    spans = _name_spans(_texts(rows, text), known_names(gazetteer))
     # By start, longer ones first, a span lies in another one if any span before it reaches as far.
     before = Window.partitionBy(_KEY, "_row").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
     whole = spans.withColumn("reach", F.max("end").over(before)).where("reach IS NULL OR reach < end")

@@ -41,7 +41,7 @@ def _jaccard(a: Column, b: Column) -> Column:
     return inter / (F.size(a) + F.size(b) - inter)
 
 
-def _components(links: DataFrame, nodes: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Connected components: (node, label = smallest id reached).
 
     Each round takes the smallest label of all neighbours and then the label
@@ -111,11 +111,11 @@ def near_duplicate_stories(stored: DataFrame) -> DataFrame:
     first = lists.groupBy("shingle").agg(F.min("rep").alias("a"))
     led = lists.join(first, "shingle").where("a != rep").select("a", F.col("rep").alias("b")).distinct()
     links = _similar(led, sets).checkpoint(eager=True)
-    labelled = lists.join(_components(links, nodes).withColumnRenamed("node", "rep"), "rep")
+    labelled = lists.join(connected_components(links, nodes).withColumnRenamed("node", "rep"), "rep")
     left = labelled.select("shingle", F.col("rep").alias("a"), F.col("label").alias("label_a"))
     right = labelled.select("shingle", F.col("rep").alias("b"), F.col("label").alias("label_b"))
     apart = left.join(right, "shingle").where("a < b AND label_a != label_b").select("a", "b").distinct()
-    labels = _components(links.unionByName(_similar(apart.join(led, ["a", "b"], "left_anti"), sets)), nodes)
+    labels = connected_components(links.unionByName(_similar(apart.join(led, ["a", "b"], "left_anti"), sets)), nodes)
     members = rows.join(reps.select("set_key", "rep"), "set_key").join(
         labels.select(F.col("node").alias("rep"), "label"), "rep"
     )

@@ -16,10 +16,10 @@ from ergwire import schemas
 from ergwire.functions import text as tx
 
 from ergwire.operators import articles as ao
-from ergwire.operators import digest, embeddings
+from ergwire.operators import digest, discovery, embeddings
 from ergwire.operators import enrich as eo
 from ergwire.operators import entities as en
-from ergwire.operators import neardup, topics
+from ergwire.operators import neardup, search, stories, topics
 from ergwire.plans import reports
 from ergwire.session import new_work_dir, use_utc
 from ergwire.sources import tables
@@ -272,5 +272,29 @@ def article_embeddings(spark, base_dir):
     return embeddings.article_embeddings(stored_articles(spark, base_dir))
 
 
+def story_clusters(spark, base_dir):
+    """Articles about the same event within a few days; NULL for those that stand alone."""
+    stored = typed(spark, base_dir)
+    text = F.concat_ws("\n", "title", tx.article_body())
+    return stories.story_clusters(stored, "id", text, F.col("published_at"))
+
+
+def story_report(spark, base_dir):
+    use_utc(spark)
+    archive = tables.spread(tables.read_table(spark, base_dir, "archive_articles"))
+    return stories.story_report(archive, stories.archive_stories(archive), ref(spark, base_dir, "lexicon"))
+
+
+def discover_names(spark, base_dir):
+    return discovery.discover_names(stored_articles(spark, base_dir), ref(spark, base_dir, "gazetteer"))
+
+
+def article_search(spark, base_dir):
+    """The best articles for every topic keyword."""
+    text = F.concat(F.coalesce("title", F.lit("")), F.lit("\n"), tx.article_body())
+    index = search.write_index(stored_articles(spark, base_dir), text, new_work_dir(spark, "search-index"))
+    return search.search(index, ref(spark, base_dir, "topic_keywords"), "keyword")
+
+
 def near_duplicate_stories(spark, base_dir):
     return neardup.near_duplicate_stories(stored_articles(spark, base_dir))

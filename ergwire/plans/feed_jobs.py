@@ -190,6 +190,13 @@ def new_urls(spark, base_dir):
     return membership.unknown(candidates, stored)
 
 
+def page_fetch_queue(spark, base_dir):
+    """Pages to fetch next: recent, not stored, without a readable text and tried less than three times."""
+    candidates = fo.recent_candidates(polls(spark, base_dir), AS_OF).select("url", "published_at")
+    stored = tables.read_table(spark, base_dir, "articles")
+    return maintenance.page_fetch_queue(candidates, page_rows(spark, base_dir), stored)
+
+
 def feed_yield(spark, base_dir):
     """Where the urls that each feed lists drop out on their way to the store."""
     stored = tables.read_table(spark, base_dir, "articles")

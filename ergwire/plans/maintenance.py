@@ -10,6 +10,7 @@ from ergwire.functions.entities import entities_json
 from ergwire.operators import articles as ao
 from ergwire.operators import enrich
 from ergwire.operators import entities as eo
+from ergwire.operators import membership
 from ergwire.session import checkpoint_root
 from ergwire.sources import feeds as fd
 from ergwire.sources import pages as pg
@@ -46,6 +47,23 @@ def backfill_bodies(store: ArticleStore, pages: DataFrame, lexicon: DataFrame, g
     return filled.drop("url")
 
 
+def page_fetch_queue(candidates: DataFrame, pages: DataFrame, stored: DataFrame, tries: int = 3) -> DataFrame:
+    """url, published_at and number of the next attempt for each candidate whose page is still to be fetched.
+
+    Left out are the url '', stored ones, those with a readable page, and those tried ``tries`` times.
+    """
+    checkpoint_root(candidates.sparkSession)
+    new = membership.unknown(candidates.where("url != ''").checkpoint(), stored)
+    tried = pages.groupBy("url").agg(F.max("attempt").alias("tried"))
+    open_ = new.join(tried, "url", "left").where(F.col("tried").isNull() | (F.col("tried") < tries)).checkpoint()
+    # Text is extracted from the pages of open urls alone.
+    fetched = pages.join(open_.where("tried IS NOT NULL").select("url"), "url", "left_semi")
+    readable = pg.body_fallback(fetched).where("body_origin = 'extracted'").select("url")
+    return open_.join(readable, "url", "left_anti").select(
+        "url", "published_at", (F.coalesce("tried", F.lit(0)) + 1).cast("int").alias("attempt")
+    )
+
+
 def feed_yield(polls: DataFrame, pages: DataFrame, stored: DataFrame) -> DataFrame:
     """Per polled feed, how many of the urls it listed were fetched, had a readable text, and are stored."""
     checkpoint_root(polls.sparkSession)

@@ -28,6 +28,8 @@ ARTICLE_COLUMNS = [
     "sentiment", "entities", "topics", "created_at", "content",
 ]
 
+ARCHIVE_ARTICLES = "archive_id bigint, source string, title string, body string, published_at timestamp"
+
 LEXICON = "term string, kind string, weight double"
 GAZETTEER = "name string, label string"
 TOPIC_KEYWORDS = "topic string, keyword string"
@@ -38,6 +40,7 @@ TABLE_SCHEMAS = {
     "feed_polls": FEED_POLLS,
     "article_pages": ARTICLE_PAGES,
     "articles": ARTICLES_STORED,
+    "archive_articles": ARCHIVE_ARTICLES,
     "lexicon": LEXICON,
     "gazetteer": GAZETTEER,
     "topic_keywords": TOPIC_KEYWORDS,
