@@ -2,15 +2,19 @@
 
 Dirty text times are matched with one anchored regular expression and
 assembled with ``try_make_timestamp``, so impossible dates become NULL
-instead of failing the job, and the whole conversion stays inside
-whole-stage code generation.
+instead of failing the job.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ergwire.functions.text import bind
+
 # Stored publication text: date, space or 'T', time, optional 1-6 digit
 # fraction, optional zone 'Z' or +HH:MM / -HH:MM.
 STORED_TIME = (
@@ -39,8 +43,14 @@ MONTH_NUMBERS = {
 EASTERN_ZONE = "America/New_York"
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx)
+def _matched(text: Column, pattern: str, body: Callable[..., Column]) -> Column:
+    """``body`` of the pattern's groups, '' for one that took no part; NULL where the text does not match.
+
+    The text is matched once, however often ``body`` reads a group.
+    """
+    groups = re.compile(pattern.replace(r"\z", "$")).groups
+    fields = F.split(F.regexp_replace(text, pattern, ",".join(f"${at + 1}" for at in range(groups))), ",", -1)
+    return F.when(text.rlike(pattern), bind(fields, lambda parts: body(*[F.get(parts, at) for at in range(groups)])))
 
 
 def _int(text: Column) -> Column:
@@ -56,34 +66,31 @@ def _assemble(y, mo, d, h, mi, s_decimal) -> Column:
     return F.try_make_timestamp(y, mo, d, h, mi, s_decimal, F.lit("UTC"))
 
 
+def _offset_minutes(sign: Column, hours: Column, minutes: Column) -> Column:
+    """Minutes of an offset such as -05:30, 0 without one, NULL for an impossible one."""
+    hours, minutes = _int(hours), _int(minutes)
+    size = F.when((hours < 24) & (minutes < 60), hours * 60 + minutes)
+    return F.when(sign == "", F.lit(0)).when(sign == "-", -size).otherwise(size)
+
+
+def _instant(y, mo, d, h, mi, s_decimal, offset) -> Column:
+    """UTC instant of a wall time and its offset; NULL for an impossible time."""
+    possible = (h < 24) & (mi < 60) & (s_decimal < 60)
+    return F.when(possible, _shift_minutes(_assemble(y, mo, d, h, mi, s_decimal), offset))
+
+
 def stored_time_to_utc(text: Column) -> Column:
     """Stored publication text to a UTC timestamp; junk and impossible times give NULL.
 
     Naive times are taken as UTC; zoned times are converted. Microseconds
     are kept.
     """
-    p = STORED_TIME
-    ok = text.rlike(p)
-    frac = F.rpad(_group(text, p, 7), 6, "0")
-    micros = F.when(frac == "", F.lit(0)).otherwise(frac.cast("int"))
-    sec = _int(_group(text, p, 6))
-    sec_dec = (sec.cast("decimal(20,6)") + micros.cast("decimal(20,6)") / F.lit(1_000_000)).cast(
-        "decimal(8,6)"
-    )
-    hour, minute = _int(_group(text, p, 4)), _int(_group(text, p, 5))
-    wall = _assemble(
-        _int(_group(text, p, 1)), _int(_group(text, p, 2)), _int(_group(text, p, 3)),
-        hour, minute, sec_dec,
-    )
-    sign = _group(text, p, 9)
-    off_h, off_m = _int(_group(text, p, 10)), _int(_group(text, p, 11))
-    offset = F.when(sign == "", F.lit(0)).otherwise(
-        F.when(sign == "-", F.lit(-1)).otherwise(F.lit(1)) * (off_h * 60 + off_m)
-    )
-    valid = ok & (sec < 60) & (hour < 24) & (minute < 60) & (
-        (sign == "") | ((off_h < 24) & (off_m < 60))
-    )
-    return F.when(valid & wall.isNotNull(), _shift_minutes(wall, offset))
+
+    def instant(y, mo, d, h, mi, s, fraction, _, sign, off_h, off_m):
+        seconds = F.concat(s, F.lit("."), F.rpad(fraction, 6, "0")).cast("decimal(8,6)")
+        return _instant(*map(_int, (y, mo, d, h, mi)), seconds, _offset_minutes(sign, off_h, off_m))
+
+    return _matched(text, STORED_TIME, instant)
 
 
 def _month_number(name: Column) -> Column:
@@ -105,35 +112,17 @@ def _zone_minutes(zone: Column) -> Column:
 
 
 def rfc822_to_utc(text: Column) -> Column:
-    p = RFC822_TIME
-    ok = text.rlike(p)
-    hour, minute, sec = _int(_group(text, p, 4)), _int(_group(text, p, 5)), _int(_group(text, p, 6))
-    wall = _assemble(
-        _int(_group(text, p, 3)), _month_number(_group(text, p, 2)), _int(_group(text, p, 1)),
-        hour, minute, sec.cast("decimal(8,6)"),
-    )
-    offset = _zone_minutes(_group(text, p, 7))
-    valid = ok & (sec < 60) & (hour < 24) & (minute < 60) & offset.isNotNull()
-    return F.when(valid & wall.isNotNull(), _shift_minutes(wall, offset))
+    def instant(d, month, y, h, mi, s, zone):
+        return _instant(_int(y), _month_number(month), *map(_int, (d, h, mi)), s.cast("decimal(8,6)"), _zone_minutes(zone))
+
+    return _matched(text, RFC822_TIME, instant)
 
 
 def iso_feed_to_utc(text: Column) -> Column:
-    p = ISO_FEED_TIME
-    ok = text.rlike(p)
-    hour, minute, sec = _int(_group(text, p, 4)), _int(_group(text, p, 5)), _int(_group(text, p, 6))
-    wall = _assemble(
-        _int(_group(text, p, 1)), _int(_group(text, p, 2)), _int(_group(text, p, 3)),
-        hour, minute, sec.cast("decimal(8,6)"),
-    )
-    sign = _group(text, p, 8)
-    off_h, off_m = _int(_group(text, p, 9)), _int(_group(text, p, 10))
-    offset = F.when(sign == "", F.lit(0)).otherwise(
-        F.when(sign == "-", F.lit(-1)).otherwise(F.lit(1)) * (off_h * 60 + off_m)
-    )
-    valid = ok & (sec < 60) & (hour < 24) & (minute < 60) & (
-        (sign == "") | ((off_h < 24) & (off_m < 60))
-    )
-    return F.when(valid & wall.isNotNull(), _shift_minutes(wall, offset))
+    def instant(y, mo, d, h, mi, s, _, sign, off_h, off_m):
+        return _instant(*map(_int, (y, mo, d, h, mi)), s.cast("decimal(8,6)"), _offset_minutes(sign, off_h, off_m))
+
+    return _matched(text, ISO_FEED_TIME, instant)
 
 
 def feed_time_to_utc(text: Column) -> Column:

@@ -91,14 +91,14 @@ ARTICLE_SEARCH_SQL = r"""
 WITH texts AS (
   SELECT id, row_number() OVER () AS r, list_transform(regexp_extract_all(
     coalesce(title, '') || chr(10) || coalesce(content, "text", ''), '[\p{L}\p{Nd}'']+'), lambda x: lower(x)) AS tokens FROM articles),
-totals AS (SELECT count(*) AS N, avg(len(tokens)) AS A FROM texts),
+totals AS (SELECT count(*) AS total, avg(len(tokens)) AS A FROM texts),
 counted AS (SELECT r, id, len(tokens) AS L, unnest(tokens) AS term FROM texts),
 postings AS (SELECT r, id, L, term, count(*) AS f FROM counted GROUP BY ALL),
 spread AS (SELECT term, count(*) AS n FROM postings GROUP BY term),
 asked AS (SELECT keyword, unnest(list_distinct(list_transform(
     regexp_extract_all(keyword, '[\p{L}\p{Nd}'']+'), lambda x: lower(x)))) AS term FROM (SELECT DISTINCT keyword FROM topic_keywords)),
 scored AS (
-  SELECT keyword, r, id, round(sum(ln(1 + (N - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * L / A)), 6) AS score
+  SELECT keyword, r, id, round(sum(ln(1 + (total - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * L / A)), 6) AS score
   FROM asked JOIN postings USING (term) JOIN spread USING (term), totals GROUP BY keyword, r, id)
 SELECT keyword, CAST(row_number() OVER (PARTITION BY keyword ORDER BY score DESC, id, r) AS INT) AS rank, id, score
 FROM scored QUALIFY rank <= 50
