@@ -86,6 +86,40 @@ def _repeated_anchors(documents: DataFrame, length: int) -> DataFrame:
     return counts.dropDuplicates(["_key"])
 
 
+def _equal_bytes(data: np.ndarray, one: np.ndarray, other: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether ``sizes`` bytes from ``one`` equal those from ``other``; no size is 0."""
+    equal = np.empty(len(sizes), bool)
+    rows = max(1, 2_000_000 // int(sizes.max(initial=1)))
+    for at in range(0, len(sizes), rows):
+        size = sizes[at : at + rows]
+        begin = np.cumsum(size) - size
+        step = np.arange(int(size.sum())) - np.repeat(begin, size)
+        same = data[np.repeat(one[at : at + rows], size) + step] == data[np.repeat(other[at : at + rows], size) + step]
+        equal[at : at + rows] = np.logical_and.reduceat(same, begin)
+    return equal
+
+
+def equal_contexts(
+    names: np.ndarray, starts: np.ndarray, left: np.ndarray, sizes: np.ndarray, data: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Classes of contexts with the same bytes: one member of each, the class of every context, and class sizes.
+
+    Equal contexts have equal ``names``. Those with equal names are compared
+    byte by byte, and contexts that only share a name get classes of their own.
+    """
+    members, place, rest = np.empty(0, np.int64), np.empty(len(names), np.int64), np.arange(len(names))
+    while len(rest):
+        _, first, which = np.unique(names[rest], return_index=True, return_inverse=True)
+        model = rest[first][which]
+        same = (sizes[rest] == sizes[model]) & (left[rest] == left[model])
+        unsure = np.flatnonzero(same & (rest != model))
+        mine, its = rest[unsure], model[unsure]
+        same[unsure] = _equal_bytes(data, starts[mine], starts[its], sizes[mine])
+        place[rest[same]] = len(members) + which[same]
+        members, rest = np.append(members, rest[first]), rest[~same]
+    return members, place, np.bincount(place, minlength=len(members))
+
+
 def matching_ranges(
     anchor: np.ndarray, left: np.ndarray, sizes: np.ndarray, repeated: np.ndarray, data: np.ndarray, length: int
 ) -> np.ndarray:
@@ -99,7 +133,7 @@ def matching_ranges(
     ends = np.cumsum(sizes)
     starts = ends - sizes
     hashes = mix(PrefixHash(data).ranges(starts, ends) + left.astype(np.uint64)) ^ anchor
-    _, chosen, which, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    chosen, which, times = equal_contexts(hashes, starts, left, sizes, data)
     again = np.zeros(len(chosen), bool)
     np.logical_or.at(again, which, repeated)
     again |= times > 1
@@ -168,7 +202,7 @@ def _repeated_ranges(documents: DataFrame, length: int) -> DataFrame:
             wanted = np.frombuffer(b"".join(flags[part.first : part.first + len(part)]), bool)
             anchor, at, first, last = anchor[wanted], at[wanted], first[wanted], last[wanted]
             names = mix(hashes.ranges(first, last + length) + (at - first).astype(np.uint64)) ^ anchor
-            _, one, place, times = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+            one, place, times = equal_contexts(names, first, at - first, last + length - first, part.data)
             sizes = (last + length - first)[one]
             step = np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             row = np.searchsorted(part.offsets, first, side="right") - 1
