@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ergwire.functions import text as tx
 from ergwire.operators.enrich import known_names, named_rows
-from ergwire.session import checkpoint_root
+from ergwire.session import checkpoint_root, new_work_dir
 
 #: A new name stands in this many articles at least.
 LEAST_ARTICLES = 3
@@ -67,7 +67,11 @@ def discover_names(stored: DataFrame, gazetteer: DataFrame) -> DataFrame:
     likeness = [F.coalesce(F.col(label) / F.col(f"usual_{label}"), F.lit(0.0)) for label in LABELS]
     new = scores.where("label IS NULL").crossJoin(F.broadcast(usual)).where(F.greatest(*likeness) >= LEAST_LIKENESS).select(
         "name", F.when(likeness[0] >= likeness[1], LABELS[0]).otherwise(LABELS[1]).alias("label")
-    ).checkpoint()
+    )
+    # Read from a file, the list has a known size, so Spark sends a short one to the texts instead of shuffling them.
+    folder = new_work_dir(stored.sparkSession, "new-names")
+    new.write.parquet(folder)
+    new = stored.sparkSession.read.schema(new.schema).parquet(folder)
     mentions = named_rows(stored, tx.article_body(), new)
     spelled = mentions.groupBy("name", "text").agg(F.count(F.lit(1)).alias("times"))
     # Ordinary words are capitalized now and then, names mostly.

@@ -113,7 +113,8 @@ def _name_spans(texts: DataFrame, names: DataFrame) -> DataFrame:
 
     started = texts.select(_KEY, "_row", F.posexplode(tx.bind(pieces, from_each_token)).alias("start", "ahead"))
     beginnings = names.groupBy("first").agg(F.collect_set("length").alias("lengths"))
-    tried = started.withColumn("first", F.lower(F.col("ahead")[0])).join(beginnings, "first").select(
+    # One row per first word is short even for a long list. Without the hint, every token with the ones ahead may be shuffled.
+    tried = started.withColumn("first", F.lower(F.col("ahead")[0])).join(F.broadcast(beginnings), "first").select(
         _KEY, "_row", "start", "ahead", F.explode("lengths").alias("length")
     ).where(F.size("ahead") >= 2 * F.col("length") - 1)
     span = F.slice("ahead", F.lit(1), 2 * F.col("length") - 1)
