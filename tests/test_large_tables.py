@@ -1,7 +1,9 @@
 """Memory and shuffles stay small where tables are large."""
 
+from pyspark.ml.feature import CountVectorizer
+
 from ergwire import schemas
-from ergwire.operators import discovery, enrich
+from ergwire.operators import discovery, enrich, topics
 
 
 def _articles(spark, bodies):
@@ -32,3 +34,12 @@ def test_new_names_have_a_known_size(spark, monkeypatch):
     found = discovery.discover_names(_articles(spark, bodies), listed).collect()
     assert [tuple(row) for row in found] == [("Ferrow Works", "ORG", 3)]
     assert seen[0].inputFiles()
+
+
+def test_topic_words_are_counted_without_keeping_them(spark, monkeypatch):
+    # The counter caches its input if the limit is a share, that is below 1.
+    seen = []
+    monkeypatch.setattr(topics, "CountVectorizer", lambda **given: seen.append(given["maxDF"]) or CountVectorizer(**given))
+    bodies = ["crude tanker", "crude tanker", "solar panel", "solar panel", "wind", "wind"]
+    assert topics.topic_model(_articles(spark, bodies), topics=2).count() == 6
+    assert seen == [3.0]
