@@ -28,6 +28,8 @@ SIZE = 64
 VOCABULARY = 1_500
 #: Words up to this far apart keep each other company.
 REACH = 5
+#: Words whose vectors are in memory at the same time.
+WORDS_AT_ONCE = 50_000
 
 
 @dataclass
@@ -45,6 +47,16 @@ def _word_numbers(column: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, n
     return row[number >= 0], number[number >= 0]
 
 
+def _row_sums(row: np.ndarray, number: np.ndarray, vectors: np.ndarray, rows: int) -> np.ndarray:
+    """Sum of the vectors of each row's words; ``row`` ascends."""
+    found = np.zeros((rows, vectors.shape[1]))
+    for at in range(0, len(row), WORDS_AT_ONCE):
+        part = row[at : at + WORDS_AT_ONCE]
+        first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+        found[part[first]] += np.add.reduceat(vectors[number[at : at + WORDS_AT_ONCE]], first, axis=0)
+    return found
+
+
 def _neighbour_counts(articles: DataFrame, words: list[str]) -> np.ndarray:
     """How often each pair of words stands within reach."""
     size = len(words)
@@ -107,10 +119,7 @@ def embed(articles: DataFrame, model: WordVectors) -> DataFrame:
         vocabulary = pa.array(words, pa.string())
         for batch in batches:
             row, number = _word_numbers(batch.column("words"), vocabulary)
-            found = np.zeros((batch.num_rows, vectors.shape[1]))
-            first = np.flatnonzero(np.append(True, row[1:] != row[:-1])) if len(row) else np.empty(0, np.int64)
-            if len(first):
-                found[row[first]] = np.add.reduceat(vectors[number], first, axis=0)
+            found = _row_sums(row, number, vectors, batch.num_rows)
             found /= np.maximum(np.linalg.norm(found, axis=1), 1e-12)[:, None]
             offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * found.shape[1]
             lists = pa.ListArray.from_arrays(offsets, pa.array(found.reshape(-1).astype(np.float32)))

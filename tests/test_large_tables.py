@@ -1,9 +1,12 @@
 """Memory and shuffles stay small where tables are large."""
 
+import tracemalloc
+
+import numpy as np
 from pyspark.ml.feature import CountVectorizer
 
 from ergwire import schemas
-from ergwire.operators import discovery, enrich, topics
+from ergwire.operators import discovery, embeddings, enrich, topics
 
 
 def _articles(spark, bodies):
@@ -43,3 +46,16 @@ def test_topic_words_are_counted_without_keeping_them(spark, monkeypatch):
     bodies = ["crude tanker", "crude tanker", "solar panel", "solar panel", "wind", "wind"]
     assert topics.topic_model(_articles(spark, bodies), topics=2).count() == 6
     assert seen == [3.0]
+
+
+def test_word_vectors_are_summed_in_little_memory():
+    rng = np.random.default_rng(1)
+    row, number = np.sort(rng.integers(0, 50, 400_000)), rng.integers(0, 9, 400_000)
+    vectors = rng.random((9, 64))
+    tracemalloc.start()
+    found = embeddings._row_sums(row, number, vectors, 60)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    counts = np.bincount(row * 9 + number, minlength=540).reshape(60, 9)
+    assert np.allclose(found, counts @ vectors)
+    assert peak < 60e6
