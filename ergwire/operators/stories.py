@@ -34,6 +34,10 @@ KEY_WORDS = 8
 DAYS = 4
 #: Least mean cosine with the other articles of a cell.
 SIMILARITY = 0.45
+#: Cells with more articles are summed where the articles are.
+CROWD = 20_000
+#: Places in cells that one task compares at a time, about.
+BLOCK = 300_000
 #: Two cells are one story if they share more than this part of the smaller one.
 SHARED = 0.7
 #: Least cosine of an undated article with the centre of a story.
@@ -100,6 +104,102 @@ def _sums(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(vector_to_array(total).alias("total"), F.count(F.lit(1)).alias("size"))
 
 
+def _by_cell(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """Each cell with the numbers of its rows."""
+    row, cell = _entries(batch.column("cells"))
+    order = np.argsort(cell, kind="stable")
+    cells, starts = np.unique(cell[order], return_index=True)
+    yield from zip(cells.tolist(), np.split(row[order], starts[1:]), strict=False)
+
+
+def _entries(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Row number and value of each element."""
+    return np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy()
+
+
+def _matrix(lists: pa.ListArray) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(-1, DIMENSIONS)
+
+
+def _similar(ids: np.ndarray, cells: list[int], parts: list[np.ndarray]) -> pa.RecordBatch:
+    sizes = [len(part) for part in parts]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids[np.concatenate([np.zeros(0, np.int64), *parts])]), pa.array(np.repeat(np.array(cells, np.int64), sizes))],
+        names=["id", "cell"],
+    )
+
+
+def _dense_in_blocks(filed: DataFrame, crowded: np.ndarray, pieces: dict[int, int]) -> DataFrame:
+    """(id, cell) of the articles that are dense in a cell that is not ``crowded``.
+
+    The cells of a stretch of days are in one block, or in as many as ``pieces``
+    tells. An article's vector goes to each of its blocks once, not to each of its cells.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, cell = _entries(batch.column("cells"))
+            kept = ~np.isin(cell, crowded)
+            row, cell = row[kept], cell[kept]
+            stretch, word = np.divmod(cell, WORD_SLOTS)
+            stretches, which = np.unique(stretch, return_inverse=True)
+            block = cell - word + word % np.array([pieces.get(at, 1) for at in stretches.tolist()], np.int64)[which]
+            order = np.lexsort((block, row))
+            row, block, cell = row[order], block[order], cell[order]
+            first = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(block, prepend=0) != 0))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(block[first]), batch.column("id").take(pa.array(row[first])), batch.column("vector").take(pa.array(row[first])),
+                pa.ListArray.from_arrays(np.append(first, len(row)).astype(np.int32), pa.array(cell)),
+            ], names=["block", "id", "vector", "cells"])
+
+    def compare(block: pa.Table) -> pa.Table:
+        [batch] = block.combine_chunks().to_batches()
+        vectors, cells, dense = _matrix(batch.column("vector")), [], []
+        for cell, rows in _by_cell(batch):
+            if len(rows) > 1:
+                own = vectors[rows].astype(np.float64)
+                cells.append(cell)
+                dense.append(rows[(own @ own.sum(axis=0) - 1) / (len(rows) - 1) >= SIMILARITY])
+        return pa.Table.from_batches([_similar(batch.column("id").to_numpy(), cells, dense)])
+
+    dealt = filed.mapInArrow(deal, "block long, id long, vector array<float>, cells array<long>")
+    return dealt.groupBy("block").applyInArrow(compare, "id long, cell long")
+
+
+def _dense_in_crowds(filed: DataFrame, crowded: np.ndarray) -> DataFrame:
+    """(id, cell) of the articles that are dense in a ``crowded`` cell; their vectors stay where they are."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        known = set(crowded.tolist())
+        for batch in batches:
+            vectors = _matrix(batch.column("vector"))
+            for cell, rows in _by_cell(batch):
+                if cell in known:
+                    totals[cell] = totals.get(cell, 0) + np.append(vectors[rows].sum(axis=0, dtype=np.float64), len(rows))
+        ends = np.arange(len(totals) + 1, dtype=np.int32) * (DIMENSIONS + 1)
+        flat = np.concatenate([np.zeros(0), *totals.values()])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(totals), pa.int64()), pa.ListArray.from_arrays(ends, pa.array(flat))], names=["cell", "vector"]
+        )
+
+    found = _sums(filed.mapInArrow(add, "cell long, vector array<double>"), "cell").select("cell", "total").toArrow()
+    sums = found["total"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS + 1)
+    shared = filed.sparkSession.sparkContext.broadcast(dict(zip(found["cell"].to_pylist(), sums, strict=True)))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors, cells, dense = _matrix(batch.column("vector")), [], []
+            for cell, rows in _by_cell(batch):
+                if cell in shared.value:
+                    total, size = np.split(shared.value[cell], [DIMENSIONS])
+                    cells.append(cell)
+                    dense.append(rows[(vectors[rows].astype(np.float64) @ total - 1) / (size - 1) >= SIMILARITY])
+            yield _similar(batch.column("id").to_numpy(), cells, dense)
+
+    return filed.mapInArrow(compare, "id long, cell long")
+
+
 def _dense(dated: DataFrame) -> DataFrame:
     """(id, cell) of the articles that are similar to the others of a cell."""
     stretch = F.floor(F.col("day") / DAYS)
@@ -109,13 +209,15 @@ def _dense(dated: DataFrame) -> DataFrame:
                                                           F.struct(key.alias("key"), (stretch + 1).alias("at"))))),
         lambda cell: cell["at"] * WORD_SLOTS + cell["key"],
     )
-    filed = dated.select("id", F.explode(cells).alias("cell"))
-    shared = filed.groupBy("cell").count().where("count > 1").select("cell")
-    placed = filed.join(shared, "cell").join(dated.select("id", "vector"), "id")
-    pairs = placed.join(_sums(placed, "cell"), "cell").select("id", "cell", "size", "vector", "total")
-    return _likeness(pairs, "id long, cell long, size long").where(
-        (F.col("product") - 1) / (F.col("size") - 1) >= SIMILARITY
-    ).select("id", "cell")
+    filed = dated.select("id", "vector", cells.alias("cells"))
+    counts = filed.select(F.explode("cells").alias("cell")).groupBy("cell").count().where("count > 1").checkpoint()
+    # Few enough for their sums to fit in every task, however many articles there are.
+    crowd = max(CROWD, dated.count() // 1_000)
+    crowded = counts.where(F.col("count") > crowd).select("cell").toArrow()["cell"].to_numpy()
+    stretches = counts.where(F.col("count") <= crowd).groupBy(F.floor(F.col("cell") / WORD_SLOTS).alias("at")).agg(F.sum("count").alias("size"))
+    pieces = {row["at"]: -(-row["size"] // BLOCK) for row in stretches.where(F.col("size") > BLOCK).collect()}
+    dense = _dense_in_blocks(filed, crowded, pieces)
+    return dense.unionByName(_dense_in_crowds(filed, crowded)) if len(crowded) else dense
 
 
 def _joined_cells(dense: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.ml.feature import CountVectorizer
 
 from ergwire import schemas
-from ergwire.operators import discovery, embeddings, enrich, topics
+from ergwire.operators import discovery, embeddings, enrich, stories, topics
+from ergwire.session import checkpoint_root
 
 
 def _articles(spark, bodies):
@@ -59,3 +60,32 @@ def test_word_vectors_are_summed_in_little_memory():
     counts = np.bincount(row * 9 + number, minlength=540).reshape(60, 9)
     assert np.allclose(found, counts @ vectors)
     assert peak < 60e6
+
+
+def test_vectors_do_not_travel_to_every_cell(spark, monkeypatch):
+    checkpoint_root(spark)
+    rng = np.random.default_rng(2)
+    vectors = np.eye(stories.DIMENSIONS)[rng.integers(0, 2, 80)] + rng.normal(0, 0.03, (80, stories.DIMENSIONS))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1)[:, None]).astype(np.float32).astype(float)
+    days, keys = rng.integers(-6, 6, 80).tolist(), [rng.choice(9, 3, replace=False).tolist() for _ in range(80)]
+    cells = {}
+    for at, day in enumerate(days):
+        for cell in [(day // stories.DAYS + late, key) for late in (0, 1) for key in keys[at]]:
+            cells.setdefault(cell, []).append(at)
+    expected = sorted(
+        (at, stretch * stories.WORD_SLOTS + key)
+        for (stretch, key), members in cells.items() if len(members) > 1
+        for at in members if np.mean([vectors[at] @ vectors[b] for b in members if b != at]) >= stories.SIMILARITY
+    )
+    assert 0 < len(expected) < 480
+    rows = spark.createDataFrame(
+        list(zip(range(80), days, vectors.tolist(), keys, strict=True)), "id long, day long, vector array<float>, keys array<long>"
+    )
+    found = stories._dense(rows)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == expected
+    # Crowded cells and days that fill several blocks give the same.
+    for crowd, block in ((8, 300_000), (20_000, 20), (8, 20)):
+        monkeypatch.setattr(stories, "CROWD", crowd)
+        monkeypatch.setattr(stories, "BLOCK", block)
+        assert sorted(map(tuple, stories._dense(rows).collect())) == expected
