@@ -23,7 +23,7 @@ from ergwire.functions import text as tx
 from ergwire.operators.enrich import with_sentiment
 from ergwire.operators.neardup import connected_components
 from ergwire.operators.topics import content_words
-from ergwire.session import checkpoint_root
+from ergwire.session import checkpoint_root, new_work_dir
 
 #: Words are counted by hash, so the counts that every task holds have a fixed size.
 WORD_SLOTS = 1 << 20
@@ -237,7 +237,10 @@ def _joined_cells(dense: DataFrame) -> DataFrame:
 def _undated(vectors: DataFrame, members: DataFrame) -> DataFrame:
     """(id, story) of articles without a time that are close to the centre of a story."""
     told = vectors.join(members, "id")
-    centres = _sums(told, "story")
+    # Read from a file, the centres have a known size. Unless they are many, they go to the articles.
+    folder = new_work_dir(vectors.sparkSession, "story-centres")
+    _sums(told, "story").write.parquet(folder)
+    centres = vectors.sparkSession.read.schema("story long, total array<double>, size long").parquet(folder)
     words = told.select("story", F.explode("keys").alias("key")).groupBy("story", "key").count().join(
         centres.select("story", "size"), "story"
     ).where(F.col("count") * 2 >= F.col("size"))
