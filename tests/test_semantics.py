@@ -35,6 +35,11 @@ def test_topics_recover_the_themes(spark):
     assert topics.topic_model(_themed(spark).where("id >= 900")).where("topic IS NOT NULL").isEmpty()
 
 
+def test_topics_are_the_same_in_reruns(spark):
+    first, again = (topics.topic_model(_themed(spark), topics=3, keywords=5).orderBy("id").collect() for _ in range(2))
+    assert [(row["id"], row["topic"], row["keywords"]) for row in first] == [(row["id"], row["topic"], row["keywords"]) for row in again]
+
+
 def test_vectors_of_unseen_articles_of_one_theme_are_near(spark):
     words = _themed(spark).select("id", topics.content_words(F.coalesce("content", F.lit(""))).alias("words"))
     model = embeddings.learn_word_vectors(words.where("id % 5 != 0"), size=16)
